@@ -16,8 +16,13 @@ from ledgerline.operators.dimensions import dim_category
 
 
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``; copies of a re-delivered row are dropped."""
-    return transactions.dropDuplicates(["transaction_id"])
+    """One row per ``transaction_id``; copies of a re-delivered row are dropped.
+
+    Re-deliveries are rare, so a map-side partial deduplication would hash
+    every row for almost no reduction.  The rows are instead hash-partitioned
+    on the id first and deduplicated once, after the shuffle.
+    """
+    return transactions.repartition("transaction_id").dropDuplicates(["transaction_id"])
 
 
 def transactions_enriched(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:

@@ -32,6 +32,16 @@ def request_id(run_id: str, key: object, prompt: str) -> str:
     return hashlib.md5(f"{run_id}|{key}|{prompt}".encode("utf-8")).hexdigest()
 
 
+def is_rate_limited(exc: BaseException) -> bool:
+    """True for a refusal for rate: ``RateLimitedError`` or an error carrying HTTP status 429.
+
+    Classes are matched by name because a package shipped to executors by
+    value carries its own copy of ``RateLimitedError``.
+    """
+    names = {cls.__name__ for cls in type(exc).__mro__}
+    return bool(names & {RateLimitedError.__name__, "RateLimitError"}) or getattr(exc, "status_code", None) == 429
+
+
 def _journal_fs(path: str):
     """Filesystem and path for the journal folder (local paths and URIs)."""
     from pyarrow import fs as pafs
@@ -95,10 +105,9 @@ def _call_partition(
                         "stop_reason": r.stop_reason,
                         "error": None,
                     }
-                except RateLimitedError:
-                    record = {"reply": None, "input_tokens": None, "output_tokens": None, "stop_reason": None, "error": "rate_limited"}
-                except Exception:
-                    record = {"reply": None, "input_tokens": None, "output_tokens": None, "stop_reason": None, "error": "api_error"}
+                except Exception as exc:
+                    error = "rate_limited" if is_rate_limited(exc) else "api_error"
+                    record = {"reply": None, "input_tokens": None, "output_tokens": None, "stop_reason": None, "error": error}
                 record["model"] = getattr(client, "model", None)
                 book.put(rid, record)
             out.append(record)

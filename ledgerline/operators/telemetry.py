@@ -30,8 +30,8 @@ def window_seconds(duration: str) -> float:
 
 
 def distinct_spans(spans: DataFrame) -> DataFrame:
-    """One row per ``span_id``; exact re-sends are dropped."""
-    return spans.dropDuplicates(["span_id"])
+    """One row per ``span_id``; exact re-sends are dropped (after one shuffle on the id, as re-sends are rare)."""
+    return spans.repartition("span_id").dropDuplicates(["span_id"])
 
 
 def _windowed(spans: DataFrame, window: str, slide: str | None) -> Column:
