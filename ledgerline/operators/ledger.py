@@ -64,10 +64,12 @@ def account_monthly_flow(transactions: DataFrame) -> DataFrame:
         .when(direction == "debit", -F.col("amount"))
         .otherwise(F.lit(Decimal("0.00")))
     )
-    txns = distinct_transactions(transactions.select("transaction_id", "account_id", "txn_ts", "direction", "amount"))
-    return txns.groupBy("account_id", utc_month(F.col("txn_ts")).alias("month")).agg(
-        F.sum(signed).cast("decimal(23,2)").alias("flow")
+    txns = distinct_transactions(
+        transactions.select(
+            "transaction_id", "account_id", utc_month(F.col("txn_ts")).alias("month"), signed.alias("signed")
+        )
     )
+    return txns.groupBy("account_id", "month").agg(F.sum("signed").cast("decimal(23,2)").alias("flow"))
 
 
 def balance_rollforward(

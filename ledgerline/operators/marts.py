@@ -23,23 +23,35 @@ ZERO = Decimal("0.00")
 SPEND = "decimal(22,2)"
 
 
+DEBIT, CREDIT, OTHER = 1, 2, 0
+
+
+def direction_code(direction: F.Column) -> F.Column:
+    """Normalized direction as a small integer: 1 debit, 2 credit, 0 anything else."""
+    d = normalized_direction(direction)
+    return F.when(d == "debit", F.lit(DEBIT)).when(d == "credit", F.lit(CREDIT)).otherwise(F.lit(OTHER)).cast("tinyint")
+
+
 def account_category_months(transactions: DataFrame) -> DataFrame:
     """Per (account_id, txn_month, category_id): debit and credit sums and counts.
 
     Every distinct transaction lands in exactly one row; ``txn_count`` counts
-    all of them, including directions that are neither debit nor credit.
+    all of them, including directions that are neither debit nor credit.  The
+    month and a direction code are computed before the deduplication shuffle,
+    so only fixed-width values move and the deduplication is hash-based.
     """
     txns = distinct_transactions(
-        transactions.select("transaction_id", "account_id", "category_id", "txn_ts", "direction", "amount")
-    ).select(
-        "account_id",
-        "category_id",
-        utc_month(F.col("txn_ts")).alias("txn_month"),
-        normalized_direction(F.col("direction")).alias("direction"),
-        "amount",
+        transactions.select(
+            "transaction_id",
+            "account_id",
+            "category_id",
+            utc_month(F.col("txn_ts")).alias("txn_month"),
+            direction_code(F.col("direction")).alias("dir"),
+            "amount",
+        )
     )
-    is_debit = F.col("direction") == "debit"
-    is_credit = F.col("direction") == "credit"
+    is_debit = F.col("dir") == DEBIT
+    is_credit = F.col("dir") == CREDIT
     return txns.groupBy("account_id", "txn_month", "category_id").agg(
         F.sum(F.when(is_debit, F.col("amount"))).alias("debit_amount"),
         F.count(F.when(is_debit, F.lit(1))).alias("debit_count"),

@@ -29,9 +29,16 @@ def window_seconds(duration: str) -> float:
     return float(amount) * scale[unit.rstrip("s")]
 
 
+SPAN_COLUMNS = ["span_id", "ts", "service_name", "span_name", "span_kind", "status_code", "duration_ms"]
+
+
 def distinct_spans(spans: DataFrame) -> DataFrame:
-    """One row per ``span_id``; exact re-sends are dropped (after one shuffle on the id, as re-sends are rare)."""
-    return spans.repartition("span_id").dropDuplicates(["span_id"])
+    """One row per span: exact re-sends (same ``span_id``, same values) are dropped.
+
+    Re-sends are rare, so rows are shuffled once on the id and deduplicated
+    after the shuffle with a hash-based ``distinct`` over the metric columns.
+    """
+    return spans.select(*SPAN_COLUMNS).repartition("span_id").distinct()
 
 
 def _windowed(spans: DataFrame, window: str, slide: str | None) -> Column:

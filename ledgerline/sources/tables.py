@@ -80,10 +80,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# File schemas already read in this process, by (application id, path).  A
+# footer read costs a small Spark job, which dominates the planning of short
+# queries; the cached schema is re-checked against the declaration each time.
+_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
 def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<base>/<name>.parquet`` under its declared schema."""
     declared = schema if schema is not None else ALL_TABLES[name]
-    return conform(spark.read.parquet(table_path(base, name)), declared, name)
+    path = table_path(base, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _FILE_SCHEMAS:
+        raw = spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    else:
+        raw = spark.read.parquet(path)
+        _FILE_SCHEMAS[key] = raw.schema
+    return conform(raw, declared, name)
 
 
 class Ledger:
