@@ -144,6 +144,26 @@ def _count_rows(df: DataFrame, table: str, check: str, column: str) -> DataFrame
     )
 
 
+def _relationship_failures(child: DataFrame, column: str, parent: DataFrame, key: str, table: str) -> DataFrame:
+    """Count child rows with a dangling reference, comparing per-key counts instead of rows.
+
+    The child is first reduced to (key, rows) with a map-side combined
+    aggregate, so a key that holds a large share of the rows costs one row per
+    task in the shuffle and the anti join sees distinct keys only.
+    """
+    per_key = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__ref")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    keys = parent.select(F.col(key).alias("__ref"))
+    dangling = per_key.join(keys, "__ref", "left_anti")
+    return dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
+        F.lit(table).alias("table_name"),
+        F.lit("relationships").alias("check_name"),
+        F.lit(column).alias("column_name"),
+        "failures",
+    )
+
+
 def _report_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
@@ -180,8 +200,7 @@ def _report_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> li
                 parts.append(_count_rows(check_accepted_values(df, c.column, c.values), table, "accepted_values", c.column))
             elif c.kind == "relationships":
                 parent_table, key = c.parent
-                failing = check_relationships(df, c.column, tables[parent_table], key)
-                parts.append(_count_rows(failing, table, "relationships", c.column))
+                parts.append(_relationship_failures(df, c.column, tables[parent_table], key, table))
     return parts
 
 

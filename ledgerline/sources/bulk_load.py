@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,29 +106,35 @@ class LoadedTable:
     quarantined: DataFrame
 
 
+def _flag_keys(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
+    """Left-join a (usually tiny) key set to mark matching rows; Spark broadcasts it when small."""
+    marked = keys.select(*columns).distinct().withColumn(flag, F.lit(True))
+    return rows.join(marked, columns, "left")
+
+
 def load_table(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> LoadedTable:
-    """Deduplicate, validate and split one table into loaded and quarantined rows."""
+    """Deduplicate, validate and split one table into loaded and quarantined rows.
+
+    Key and reference checks never join the wide rows against a whole parent:
+    the distinct keys are compared first and only the offending keys (usually
+    few) are joined back to flag their rows.
+    """
     rules = LOAD_RULES[name]
     columns = df.columns
     distinct = df.distinct()
     keys = rules.key.split(",")
     # Different rows sharing a key: every one of them is quarantined.
-    taken = F.count(F.lit(1)).over(W.partitionBy(*keys)) > 1
-    checked = distinct.withColumn("_reason", _row_reason(rules)).withColumn(
-        "_reason", F.coalesce(F.col("_reason"), F.when(taken, F.lit(f"duplicate key {rules.key}")))
+    shared = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    checked = _flag_keys(distinct, shared, keys, "_shared").withColumn(
+        "_reason",
+        F.coalesce(_row_reason(rules), F.when(F.col("_shared"), F.lit(f"duplicate key {rules.key}"))),
     )
-    for column, parent, parent_key in rules.references:
-        parent_keys = parents[parent].select(F.col(parent_key).alias("_pk"), F.lit(True).alias("_found")).distinct()
-        checked = (
-            checked.join(parent_keys, checked[column] == parent_keys["_pk"], "left")
-            .withColumn(
-                "_reason",
-                F.coalesce(
-                    F.col("_reason"),
-                    F.when(F.col(column).isNotNull() & F.col("_found").isNull(), F.lit(f"missing {parent} for {column}")),
-                ),
-            )
-            .drop("_pk", "_found")
+    for i, (column, parent, parent_key) in enumerate(rules.references):
+        present = parents[parent].select(F.col(parent_key).alias(column))
+        missing = distinct.select(column).where(F.col(column).isNotNull()).distinct().join(present, column, "left_anti")
+        flag = f"_missing{i}"
+        checked = _flag_keys(checked, missing, [column], flag).withColumn(
+            "_reason", F.coalesce(F.col("_reason"), F.when(F.col(flag), F.lit(f"missing {parent} for {column}")))
         )
     loaded = checked.where(F.col("_reason").isNull()).select(*columns)
     quarantined = checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason"))
