@@ -42,9 +42,9 @@ class MartSet:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def use(self, name: str, df: DataFrame) -> None:
-        """Serve mart ``name`` from ``df`` from now on (e.g. its written table)."""
-        self._cache[name] = df
+    def prepare(self) -> None:
+        """Build (and, when materializing, write) the shared pre-aggregate now."""
+        self.user_category_months
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:

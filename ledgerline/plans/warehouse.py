@@ -6,11 +6,13 @@ A mart is published only when no check fails on a source table it reads,
 directly or through other marts; otherwise its previous published version
 stays current.  Marts are written as new versions and published one by one
 through the manifest of ``ledgerline.sources.versioned``, so each publication
-is atomic.  Marts downstream of another mart read the written upstream table.
+is atomic.  All finance marts read one written pre-aggregate of the
+transactions, so the raw transactions are scanned and deduplicated once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +34,17 @@ class Mart:
     name: str
     layer: str
     sources: tuple[str, ...]
-    cache_key: str | None  # the MartSet entry this mart replaces once written
 
 
 MARTS: tuple[Mart, ...] = (
-    Mart("dim_user", "marts", ("users",), None),
-    Mart("dim_category", "marts", ("categories",), None),
-    Mart("fct_monthly_spending", "marts", FINANCE, "spending"),
-    Mart("fct_monthly_cashflow", "marts", FINANCE, "cashflow"),
-    Mart("fct_budget_variance", "marts", ("budgets",) + FINANCE, "variance"),
-    Mart("fct_net_worth_monthly", "marts", ("account_balances", "accounts"), "net_worth"),
-    Mart("mart_peer_comparison", "ai_layer", ("users",) + FINANCE, "peers"),
-    Mart("mart_ai_context", "ai_layer", ("users", "budgets", "account_balances") + FINANCE, "context"),
+    Mart("dim_user", "marts", ("users",)),
+    Mart("dim_category", "marts", ("categories",)),
+    Mart("fct_monthly_spending", "marts", FINANCE),
+    Mart("fct_monthly_cashflow", "marts", FINANCE),
+    Mart("fct_budget_variance", "marts", ("budgets",) + FINANCE),
+    Mart("fct_net_worth_monthly", "marts", ("account_balances", "accounts")),
+    Mart("mart_peer_comparison", "ai_layer", ("users",) + FINANCE),
+    Mart("mart_ai_context", "ai_layer", ("users", "budgets", "account_balances") + FINANCE),
 )
 
 BUILD_SCHEMA = T.StructType(
@@ -87,28 +88,34 @@ def _mart_frame(m: MartSet, name: str) -> DataFrame:
     }[name]()
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
-    """Rebuild every mart from ``source_dir`` into ``warehouse_dir``; one report row per mart."""
+def warehouse_build(spark: SparkSession, source_dir: str, warehouse_dir: str, max_parallel_jobs: int = 4) -> DataFrame:
+    """Rebuild every mart from ``source_dir`` into ``warehouse_dir``; one report row per mart.
+
+    The source checks and the shared pre-aggregate run first, side by side;
+    then the marts are computed as concurrent Spark jobs (at most
+    ``max_parallel_jobs`` at a time), each written and published when its
+    sources pass, or only counted when they do not.
+    """
     ledger = Ledger(spark, source_dir)
     register_staging_views(ledger)
     tables = {name: ledger.table(name) for name in LEDGER_TABLES}
-    report = quality.quality_report(tables)
-    failing = quality.failing_tables(report)
     store = VersionedTables(spark, warehouse_dir)
     version = new_version()
     marts = MartSet(ledger, materialize=True, work_dir=f"{warehouse_dir}/_work/version={version}")
-    results = []
-    for mart in MARTS:
-        df = _mart_frame(marts, mart.name)
-        publish = not (set(mart.sources) & failing)
-        if publish:
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel_jobs)) as pool:
+        checks = pool.submit(lambda: quality.failing_tables(quality.quality_report(tables)))
+        marts.prepare()
+        failing = checks.result()
+
+        def build(mart: Mart) -> tuple[str, str, int, bool]:
+            df = _mart_frame(marts, mart.name)
+            publish = not (set(mart.sources) & failing)
+            if not publish:
+                return (mart.name, mart.layer, df.count(), False)
             path = store.write(mart.name, df, version, layer=mart.layer)
-            written = spark.read.parquet(path)
-            rows = written.count()
+            rows = spark.read.parquet(path).count()
             store.publish([(mart.name, mart.layer, version, path, rows)])
-            if mart.cache_key:
-                marts.use(mart.cache_key, written)
-        else:
-            rows = df.count()
-        results.append((mart.name, mart.layer, rows, publish))
+            return (mart.name, mart.layer, rows, True)
+
+        results = list(pool.map(build, MARTS))
     return spark.createDataFrame(results, BUILD_SCHEMA)
