@@ -1,7 +1,8 @@
 """Tables published as immutable versions.
 
 Each write goes to a new folder ``<root>/<table>/version=<id>`` and becomes
-current when a row naming it is appended to the manifest ``<root>/_manifest``.
+current when a row naming it is added to the manifest ``<root>/_manifest``
+(one small dataset per publication).
 Spark commits an append only when its job succeeds, so publishing is atomic:
 readers see either the previous version or the new one, never a half-written
 table, and a table that is not published keeps its previous version.  Nothing
@@ -61,10 +62,17 @@ class VersionedTables:
             return
         now = time.time_ns()
         rows = [(t, layer, v, p, int(n), now) for t, layer, v, p, n in entries]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        # Each publication is its own small dataset, so concurrent publishers never share a commit folder.
+        entry = f"{self.manifest_path}/{now:020d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
 
     def manifest(self) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        return (
+            self.spark.read.schema(MANIFEST_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .parquet(self.manifest_path)
+        )
 
     def current(self) -> DataFrame:
         """The current version of every published table."""
