@@ -18,11 +18,13 @@ from ledgerline.operators.dimensions import dim_category
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
     """One row per ``transaction_id``; copies of a re-delivered row are dropped.
 
-    Re-deliveries are rare, so a map-side partial deduplication would hash
-    every row for almost no reduction.  The rows are instead hash-partitioned
-    on the id first and deduplicated once, after the shuffle.
+    The deduplication is combined map-side before the shuffle on the id, so
+    even a transaction re-delivered so often that its copies make up a large
+    share of all rows reaches the shuffle as one row per task.  Callers
+    project fixed-width columns first where they can, which keeps the
+    deduplication hash-based.
     """
-    return transactions.repartition("transaction_id").dropDuplicates(["transaction_id"])
+    return transactions.dropDuplicates(["transaction_id"])
 
 
 def transactions_enriched(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:

@@ -138,14 +138,18 @@ def batch_generate(
     Output columns: the key and pass-through columns, then reply, model,
     input_tokens, output_tokens, stop_reason and error (NULL, ``rate_limited``
     or ``api_error``).  One failing row never fails the others.
-    ``max_concurrency`` caps the number of partitions calling the service at
-    once.  The returned DataFrame reads the written table.
+    Rows are spread round-robin over ``max_concurrency`` partitions (default:
+    the session's shuffle partitions), so a user with many prompts does not
+    serialize them in one task, and the number of partitions caps how many
+    tasks call the service at once.  The returned DataFrame reads the written
+    table.
     """
     _ship_package()
     spark = prompts.sparkSession
     passthrough = prompts.drop("prompt")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in passthrough.schema.fields) + ", " + CALL_COLUMNS
-    source = prompts.repartition(max_concurrency) if max_concurrency else prompts
+    partitions = max_concurrency or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    source = prompts.repartition(partitions)
     journal = f"{output_path}.journal"
     factory = client_factory
 

@@ -121,14 +121,12 @@ def balance_rollforward(
 def portfolio_balance(holdings: DataFrame) -> DataFrame:
     """Sum of position values per (account, snapshot date), each holding once.
 
-    One shuffle on (account, date) serves both the per-holding deduplication
-    and the sum, since a holding's copies share its account and date.
+    Both the per-holding deduplication and the sum are combined map-side, so
+    an account holding a large share of all positions stays one row per task
+    in each shuffle.
     """
-    per_holding = (
-        holdings.select("holding_id", "account_id", "as_of_date", "market_value")
-        .repartition("account_id", "as_of_date")
-        .groupBy("account_id", "as_of_date", "holding_id")
-        .agg(F.first("market_value").alias("market_value"))
+    per_holding = holdings.select("holding_id", "account_id", "as_of_date", "market_value").dropDuplicates(
+        ["holding_id"]
     )
     return per_holding.groupBy("account_id", "as_of_date").agg(
         F.sum("market_value").cast("decimal(24,2)").alias("balance")

@@ -35,10 +35,10 @@ SPAN_COLUMNS = ["span_id", "ts", "service_name", "span_name", "span_kind", "stat
 def distinct_spans(spans: DataFrame) -> DataFrame:
     """One row per span: exact re-sends (same ``span_id``, same values) are dropped.
 
-    Re-sends are rare, so rows are shuffled once on the id and deduplicated
-    after the shuffle with a hash-based ``distinct`` over the metric columns.
+    A hash-based ``distinct`` over the metric columns, combined map-side, so
+    a span re-sent many times reaches the shuffle as one row per task.
     """
-    return spans.select(*SPAN_COLUMNS).repartition("span_id").distinct()
+    return spans.select(*SPAN_COLUMNS).distinct()
 
 
 def _windowed(spans: DataFrame, window: str, slide: str | None) -> Column:
