@@ -11,6 +11,7 @@ so a rerun replaces the tables and yields the same counts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,8 +103,18 @@ def _row_reason(rules: TableRules) -> Column:
 
 @dataclass
 class LoadedTable:
-    loaded: DataFrame
-    quarantined: DataFrame
+    """Rows of one table after the checks: ``_reason`` is NULL for rows that load."""
+
+    checked: DataFrame
+    columns: list[str]
+
+    @property
+    def loaded(self) -> DataFrame:
+        return self.checked.where(F.col("_reason").isNull()).select(*self.columns)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.checked.where(F.col("_reason").isNotNull()).select(*self.columns, F.col("_reason").alias("reason"))
 
 
 def _flag_keys(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
@@ -136,9 +147,7 @@ def load_table(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> Loade
         checked = _flag_keys(checked, missing, [column], flag).withColumn(
             "_reason", F.coalesce(F.col("_reason"), F.when(F.col(flag), F.lit(f"missing {parent} for {column}")))
         )
-    loaded = checked.where(F.col("_reason").isNull()).select(*columns)
-    quarantined = checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason"))
-    return LoadedTable(loaded, quarantined)
+    return LoadedTable(checked.select(*columns, "_reason"), columns)
 
 
 COUNT_SCHEMA = T.StructType(
@@ -152,26 +161,39 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def bulk_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+# Tables whose parents are all in earlier waves; the tables of one wave load concurrently.
+LOAD_WAVES: tuple[tuple[str, ...], ...] = (
+    ("users", "categories"),
+    ("merchants", "accounts", "budgets"),
+    ("transactions", "account_balances", "holdings"),
+)
+
+
+def bulk_load(spark: SparkSession, source_dir: str, target_dir: str, max_parallel_jobs: int = 3) -> DataFrame:
     """Load the eight ledger tables from ``source_dir`` into versioned tables under ``target_dir``.
 
-    Parents load first, so children are checked against the loaded parents.
-    Each table's loaded rows and its quarantine (rows with their reason) are
-    written as new versions and published together, replacing the previous
-    load.  Returns one row of counts per table.
+    Parents load first, so children are checked against the loaded parents;
+    tables of one wave load concurrently.  Each table's checked rows are
+    staged once, and its loaded rows and quarantine (rows with their reason)
+    are written from the staged copy as new versions and published together,
+    replacing the previous load.  Returns one row of counts per table.
     """
     store = VersionedTables(spark, target_dir)
     version = new_version()
     loaded: dict[str, DataFrame] = {}
-    counts: list[tuple[str, int, int, int, int]] = []
-    for name in schemas.LEDGER_TABLES:
+
+    def load(name: str) -> tuple[str, int, int, int, int]:
         source = read_table(spark, source_dir, name)
         result = load_table(source, name, loaded)
-        path = store.write(name, result.loaded, version)
-        qpath = store.write(name, result.quarantined, version, layer="_quarantine")
-        loaded[name] = spark.read.parquet(path)
+        staged_path = store.table_path(name, version, layer="_staging")
+        result.checked.write.mode("errorifexists").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        columns = source.columns
+        path = store.write(name, staged.where(F.col("_reason").isNull()).select(*columns), version)
+        quarantine = staged.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason"))
+        qpath = store.write(name, quarantine, version, layer="_quarantine")
         rows_in = source.count()
-        rows_loaded = loaded[name].count()
+        rows_loaded = spark.read.parquet(path).count()
         rows_quarantined = spark.read.parquet(qpath).count()
         store.publish(
             [
@@ -179,5 +201,12 @@ def bulk_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFram
                 (f"_quarantine/{name}", "_quarantine", version, qpath, rows_quarantined),
             ]
         )
-        counts.append((name, rows_in, rows_in - rows_loaded - rows_quarantined, rows_quarantined, rows_loaded))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+        return (name, rows_in, rows_in - rows_loaded - rows_quarantined, rows_quarantined, rows_loaded)
+
+    counts: dict[str, tuple[str, int, int, int, int]] = {}
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel_jobs)) as pool:
+        for wave in LOAD_WAVES:
+            for name, row in zip(wave, pool.map(load, wave)):
+                counts[name] = row
+                loaded[name] = spark.read.parquet(store.table_path(name, version))
+    return spark.createDataFrame([counts[name] for name in schemas.LEDGER_TABLES], COUNT_SCHEMA)
