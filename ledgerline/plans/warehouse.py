@@ -57,14 +57,14 @@ BUILD_SCHEMA = T.StructType(
 )
 
 STAGING = {
-    "stg_core__users": (stg.stg_users, "users"),
-    "stg_core__accounts": (stg.stg_accounts, "accounts"),
-    "stg_core__categories": (stg.stg_categories, "categories"),
-    "stg_core__merchants": (stg.stg_merchants, "merchants"),
-    "stg_core__transactions": (stg.stg_transactions, "transactions"),
-    "stg_core__budgets": (stg.stg_budgets, "budgets"),
-    "stg_core__account_balances": (stg.stg_account_balances, "account_balances"),
-    "stg_core__holdings": (stg.stg_holdings, "holdings"),
+    "stg_users": (stg.stg_users, "users"),
+    "stg_accounts": (stg.stg_accounts, "accounts"),
+    "stg_categories": (stg.stg_categories, "categories"),
+    "stg_merchants": (stg.stg_merchants, "merchants"),
+    "stg_transactions": (stg.stg_transactions, "transactions"),
+    "stg_budgets": (stg.stg_budgets, "budgets"),
+    "stg_account_balances": (stg.stg_account_balances, "account_balances"),
+    "stg_holdings": (stg.stg_holdings, "holdings"),
 }
 
 
