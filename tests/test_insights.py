@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,13 +168,13 @@ def test_chat_validation(spark, context, scratch):
 
 def test_spend_anomalies(spark):
     rows = [
-        (1, __import__("decimal").Decimal("300.00"), [("2026-01-01", "100.00"), ("2026-02-01", "300.00")], None),
-        (2, __import__("decimal").Decimal("150.00"), [("2026-01-01", "100.00"), ("2026-02-01", "150.00")], "151.0"),
+        (1, Decimal("300.00"), [("2026-01-01", "100.00"), ("2026-02-01", "300.00")], None),
+        (2, Decimal("150.00"), [("2026-01-01", "100.00"), ("2026-02-01", "150.00")], "151.0"),
         (3, None, None, None),
     ]
     df = spark.createDataFrame(
-        [(u, s, [(dt.date.fromisoformat(m), __import__("decimal").Decimal(v)) for m, v in (p or [])] if p else None,
-          __import__("decimal").Decimal(pct) if pct else None) for u, s, p, pct in rows],
+        [(u, s, [(dt.date.fromisoformat(m), Decimal(v)) for m, v in (p or [])] if p else None,
+          Decimal(pct) if pct else None) for u, s, p, pct in rows],
         "user_id long, last_month_spend decimal(22,2), monthly_spend_6m array<struct<month:date,spend:decimal(22,2)>>, pct_of_peer decimal(22,1)",
     )
     got = {r["user_id"]: (r["vs_trend"], r["vs_peers"]) for r in generation.spend_anomalies(df).collect()}

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from ledgerline.operators import ledger
 from tests.builders import account, d, frame, golden, txn
 
@@ -79,7 +81,7 @@ def test_holdings_valuation_equals_loop(spark):
     for g in (1.01, 0.98, 1.03):
         price *= g
         values.append(2.5 * price)
-    assert [r["market_value"] for r in rows] == [__import__("pytest").approx(v) for v in values]
+    assert [r["market_value"] for r in rows] == [pytest.approx(v) for v in values]
     assert {r["cost_basis"] for r in rows} == {250.0}
 
 

@@ -8,7 +8,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators import telemetry
 from ledgerline.schemas import SPANS
