@@ -216,3 +216,29 @@ def peer_comparison(cashflow: DataFrame, users: DataFrame) -> DataFrame:
         round_ratio(spend_n - F.col("band_spend"), F.col("band_users"), 2, 23).alias("spend_vs_peer"),
         round_ratio(spend_n * F.lit(100), F.col("band_spend"), 1, 22).alias("pct_of_peer"),
     )
+
+
+def merchant_spend(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Debit spend and count per merchant and UTC month, with the merchant's name and default category.
+
+    Each transaction counts once; debits without a merchant, or naming an
+    unknown merchant, drop out.  Merchants follow a steep power law, so the
+    sum is combined map-side before the shuffle on (merchant, month) and the
+    fixed-size merchant list is joined to the aggregate, not to raw rows.
+    """
+    txns = distinct_transactions(
+        transactions.select(
+            "transaction_id",
+            "merchant_id",
+            utc_month(F.col("txn_ts")).alias("txn_month"),
+            direction_code(F.col("direction")).alias("dir"),
+            "amount",
+        )
+    ).where((F.col("dir") == DEBIT) & F.col("merchant_id").isNotNull())
+    totals = txns.groupBy("merchant_id", "txn_month").agg(
+        F.sum("amount").cast(SPEND).alias("total_spend"), F.count(F.lit(1)).alias("txn_count")
+    )
+    names = merchants.select("merchant_id", F.col("name").alias("merchant_name"), "default_category_id")
+    return totals.join(names, "merchant_id").select(
+        "merchant_id", "merchant_name", "default_category_id", "txn_month", "total_spend", "txn_count"
+    )

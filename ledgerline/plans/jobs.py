@@ -389,3 +389,12 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return insight_log.insights_view(spark, table_path(data_dir, "insights"))
+
+
+def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Ledger(spark, data_dir)
+    return marts.merchant_spend(src.transactions, src.merchants)
+
+
+def insights_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insight_log.latest_insights(insight_log.insights_view(spark, table_path(data_dir, "insights")))

@@ -31,6 +31,19 @@ def insights_view(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(INSIGHTS).parquet(log_path).select(*LOG_COLUMNS)
 
 
+def latest_insights(log: DataFrame) -> DataFrame:
+    """The newest insight per (user, type, period month); reruns repeat those keys.
+
+    Newest is the latest ``created_at``, then the larger ``insight_id``; a
+    NULL period month is its own group.  Each group is small (one row per
+    run), so a max-by aggregate keeps the newest row without a window.
+    """
+    newest = log.groupBy("user_id", "insight_type", "period_month").agg(
+        F.max_by(F.struct(*[c for c in LOG_COLUMNS]), F.struct("created_at", "insight_id")).alias("r")
+    )
+    return newest.select(*[F.col(f"r.{c}").alias(c) for c in LOG_COLUMNS])
+
+
 def register_insights_view(spark: SparkSession, log_path: str, name: str = "mart_ai_insights") -> None:
     """A SQL temporary view over the log that re-lists its files on every query."""
     columns = ", ".join(LOG_COLUMNS)
