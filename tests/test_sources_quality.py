@@ -112,3 +112,33 @@ def test_warehouse_build_gates_on_checks(spark, scratch):
 
     store = VersionedTables(spark, f"{scratch}/wh")
     assert store.read("fct_budget_variance").count() == 6  # the earlier version stays current
+
+
+def test_bulk_load_quarantine_reasons(spark):
+    from ledgerline.sources.bulk_load import load_table
+
+    users = frame(spark, "users", [golden(spark)["users"].first()])
+    accounts = frame(spark, "accounts", [(1, 1, "checking", "B", "USD", dt.date(2024, 1, 1), True)])
+    categories = golden(spark)["categories"]
+    merchants = frame(spark, "merchants", [(7, "Shop", 201)])
+    parents = {"users": users, "accounts": accounts, "categories": categories, "merchants": merchants}
+    rows = [
+        txn(1, 1, "2026-01-01 00:00:00", "5.00", "debit", 201, 7),
+        txn(1, 1, "2026-01-01 00:00:00", "5.00", "debit", 201, 7),  # exact copy: loads once
+        txn(2, 1, "2026-01-01 00:00:00", "5.00", " debit", 201),  # blanks matter
+        txn(3, 1, "2026-01-01 00:00:00", "0.00", "debit", 201),
+        txn(4, 9, "2026-01-01 00:00:00", "5.00", "debit", 201),
+        txn(5, 1, "2026-01-01 00:00:00", "5.00", "debit", 201, 99),
+        txn(6, 1, "2026-01-01 00:00:00", "5.00", "credit", 201),
+        txn(6, 1, "2026-01-01 00:00:00", "6.00", "credit", 201),  # same key, different row
+    ]
+    result = load_table(frame(spark, "transactions", rows), "transactions", parents)
+    assert sorted(r["transaction_id"] for r in result.loaded.collect()) == [1]
+    reasons = {(r["transaction_id"], r["reason"]) for r in result.quarantined.collect()}
+    assert reasons == {
+        (2, "invalid direction"),
+        (3, "non-positive amount"),
+        (4, "missing accounts for account_id"),
+        (5, "missing merchants for merchant_id"),
+        (6, "duplicate key transaction_id"),
+    }
