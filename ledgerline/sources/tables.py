@@ -80,22 +80,45 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# File schemas already read in this process, by (application id, path).  A
-# footer read costs a small Spark job, which dominates the planning of short
-# queries; the cached schema is re-checked against the declaration each time.
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+# File schemas already read in this process, by application id, path and the
+# path's modification time and size.  A footer read costs a small Spark job,
+# which dominates the planning of short queries; a replaced file changes the
+# key, and the cached schema is re-checked against the declaration each time.
+_FILE_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _file_stamp(path: str) -> tuple | None:
+    """(modification time, size) of a path, or None when it cannot be read cheaply."""
+    try:
+        from pyarrow import fs as pafs
+
+        if path.startswith("file:"):
+            filesystem, local = pafs.LocalFileSystem(), path[len("file:"):].lstrip("/")
+            local = "/" + local
+        elif "://" in path:
+            filesystem, local = pafs.FileSystem.from_uri(path)
+        else:
+            filesystem, local = pafs.LocalFileSystem(), path
+        info = filesystem.get_file_info(local)
+        if info.type == pafs.FileType.NotFound:
+            return None
+        return (info.mtime_ns, info.size)
+    except Exception:
+        return None
 
 
 def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<base>/<name>.parquet`` under its declared schema."""
     declared = schema if schema is not None else ALL_TABLES[name]
     path = table_path(base, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _FILE_SCHEMAS:
+    stamp = _file_stamp(path)
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if stamp is not None and key in _FILE_SCHEMAS:
         raw = spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
     else:
         raw = spark.read.parquet(path)
-        _FILE_SCHEMAS[key] = raw.schema
+        if stamp is not None:
+            _FILE_SCHEMAS[key] = raw.schema
     return conform(raw, declared, name)
 
 

@@ -142,3 +142,16 @@ def test_bulk_load_quarantine_reasons(spark):
         (5, "missing merchants for merchant_id"),
         (6, "duplicate key transaction_id"),
     }
+
+
+def test_replaced_file_is_checked_again(spark, scratch):
+    import time
+
+    good = frame(spark, "categories", [(1, "Housing", None, "expense")])
+    good.write.parquet(f"{scratch}/categories.parquet")
+    assert read_table(spark, scratch, "categories").count() == 1
+    time.sleep(0.01)
+    bad = spark.createDataFrame([(1, "Housing")], "category_id long, name string")
+    bad.write.mode("overwrite").parquet(f"{scratch}/categories.parquet")
+    with pytest.raises(SchemaMismatchError, match="missing column kind"):
+        read_table(spark, scratch, "categories")
