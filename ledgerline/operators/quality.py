@@ -43,14 +43,29 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable[object])
     )
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent ``key``; one output row per child row."""
-    keys = parent.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull())
-    return (
-        child.select(column)
-        .where(F.col(column).isNotNull())
-        .join(keys, F.col(column) == F.col("__key"), "left_anti")
+def dangling_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` absent from the parent, with their child row counts.
+
+    The child is reduced to (value, rows) with a map-side combined aggregate
+    first, so a value that holds a large share of the rows costs one row per
+    task in the shuffle and the anti join compares distinct values only.
+    """
+    per_key = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(column)).agg(
+        F.count(F.lit(1)).alias("n_records")
     )
+    keys = parent.select(F.col(key).alias(column))
+    return per_key.join(keys, column, "left_anti")
+
+
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no parent ``key``; one output row per child row.
+
+    The dangling values are found on distinct keys, then the child's column
+    is semi-joined against that (usually tiny) set, which Spark broadcasts
+    when its measured size allows.
+    """
+    missing = dangling_keys(child, column, parent, key).select(column)
+    return child.select(column).join(missing, column, "left_semi")
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -151,12 +166,8 @@ def _relationship_failures(child: DataFrame, column: str, parent: DataFrame, key
     aggregate, so a key that holds a large share of the rows costs one row per
     task in the shuffle and the anti join sees distinct keys only.
     """
-    per_key = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__ref")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    keys = parent.select(F.col(key).alias("__ref"))
-    dangling = per_key.join(keys, "__ref", "left_anti")
-    return dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
+    dangling = dangling_keys(child, column, parent, key)
+    return dangling.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures")).select(
         F.lit(table).alias("table_name"),
         F.lit("relationships").alias("check_name"),
         F.lit(column).alias("column_name"),
