@@ -155,3 +155,20 @@ def test_replaced_file_is_checked_again(spark, scratch):
     bad.write.mode("overwrite").parquet(f"{scratch}/categories.parquet")
     with pytest.raises(SchemaMismatchError, match="missing column kind"):
         read_table(spark, scratch, "categories")
+
+
+def test_warehouse_counts_match_the_marts(spark, sf001, scratch):
+    from ledgerline.plans.warehouse import MARTS, warehouse_build
+
+    report = {r["model"]: r for r in warehouse_build(spark, sf001, f"{scratch}/wh").collect()}
+    expected = {
+        "dim_user": jobs.dim_user, "dim_category": jobs.dim_category,
+        "fct_monthly_spending": jobs.monthly_spending, "fct_monthly_cashflow": jobs.monthly_cashflow,
+        "fct_budget_variance": jobs.budget_variance, "fct_net_worth_monthly": jobs.net_worth_monthly,
+        "mart_peer_comparison": jobs.peer_comparison, "mart_ai_context": jobs.user_context,
+    }
+    failing = {r["table_name"] for r in jobs.quality_report(spark, sf001).collect() if not r["passed"]}
+    for mart in MARTS:
+        assert report[mart.name]["row_count"] == expected[mart.name](spark, sf001).count(), mart.name
+        assert report[mart.name]["published"] == (not set(mart.sources) & failing), mart.name
+        assert report[mart.name]["layer"] == ("ai_layer" if mart.name.startswith("mart_") else "marts")
