@@ -202,3 +202,22 @@ def test_insight_view_sees_appends(spark, scratch):
     )
     log.append(rows, "run-x", RUN_TIME)
     assert spark.table("live_insights").where(F.col("period_month").isNull()).count() == 1
+
+
+def test_prompts_show_only_their_fields(spark, context):
+    anomaly = {r["user_id"]: r["prompt"] for r in prompts.prompt_anomaly(context).collect()}[1]
+    for shown in ("600.00", "450.01", "133.3", '["Food"]', '{"month":"2026-04-01","spend":80.00}', '{"category":"Housing","spend":300.00}'):
+        assert shown in anomaly
+    for hidden in ("1000.00", "550.00", "350.00", "mid", "2026-05-01\n"):
+        assert hidden not in anomaly
+    advice = {r["user_id"]: r["prompt"] for r in prompts.prompt_recommendation(context).collect()}
+    assert all(u in advice for u in (1, 2, 3, 4))  # every user, overruns or not
+    for shown in ('["Food"]', "600.00", "1000.00", '{"category":"Food","spend":300.00}'):
+        assert shown in advice[1]
+    for hidden in ("450.01", "550.00", "133.3"):
+        assert hidden not in advice[1]
+    assert "n/a" in advice[2]  # no overruns: the list is NULL
+    monthly = {r["user_id"]: r["prompt"] for r in prompts.prompt_monthly(context).collect()}[1]
+    for shown in ("mid", "2026-05-01", "1000.00", "600.00", "400.00", "Housing", "550.00", "350.00", "450.01", "133.3"):
+        assert shown in monthly
+    assert "200.00" not in monthly.replace('"spend":200.00', "")  # the sixth-newest net worth is not shown
