@@ -182,33 +182,35 @@ def _report_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> li
         by_table.setdefault(check.table, []).append(check)
     for table, table_checks in by_table.items():
         df = tables[table]
-        # NULL counts of a table in one pass, unpivoted to one row per check.
-        nn = [c for c in table_checks if c.kind == "not_null"]
-        if nn:
-            counts = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"c{i}") for i, c in enumerate(nn)])
+        # NULL counts and out-of-set distinct counts of a table in one pass, unpivoted to one row per check.
+        row_level = [c for c in table_checks if c.kind in ("not_null", "accepted_values")]
+        if row_level:
+            measures = []
+            for i, c in enumerate(row_level):
+                if c.kind == "not_null":
+                    measures.append(F.count_if(F.col(c.column).isNull()).alias(f"c{i}"))
+                else:
+                    outside = F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values))
+                    measures.append(F.count_distinct(F.when(outside, F.col(c.column))).alias(f"c{i}"))
+            counts = df.agg(*measures)
             stacked = counts.select(
                 F.explode(
                     F.array(
                         *[
-                            F.struct(F.lit(c.column).alias("column_name"), F.col(f"c{i}").alias("failures"))
-                            for i, c in enumerate(nn)
+                            F.struct(
+                                F.lit(c.kind).alias("check_name"),
+                                F.lit(c.column).alias("column_name"),
+                                F.col(f"c{i}").cast("bigint").alias("failures"),
+                            )
+                            for i, c in enumerate(row_level)
                         ]
                     )
                 ).alias("r")
             )
-            parts.append(
-                stacked.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit("not_null").alias("check_name"),
-                    "r.column_name",
-                    "r.failures",
-                )
-            )
+            parts.append(stacked.select(F.lit(table).alias("table_name"), "r.check_name", "r.column_name", "r.failures"))
         for c in table_checks:
             if c.kind == "unique":
                 parts.append(_count_rows(check_unique(df, c.column), table, "unique", c.column))
-            elif c.kind == "accepted_values":
-                parts.append(_count_rows(check_accepted_values(df, c.column, c.values), table, "accepted_values", c.column))
             elif c.kind == "relationships":
                 parent_table, key = c.parent
                 parts.append(_relationship_failures(df, c.column, tables[parent_table], key, table))
