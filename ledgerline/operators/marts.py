@@ -123,16 +123,17 @@ def net_worth_monthly(balances: DataFrame, accounts: DataFrame) -> DataFrame:
 
     No carry-forward: a month without snapshots has no row, and two snapshots
     of one account in a month both count.  Snapshots of unknown accounts drop
-    out.
+    out.  Snapshots are summed per (account, month) map-side before the join
+    to accounts, so the join sees one row per account-month.
     """
     owners = accounts.select("account_id", "user_id")
-    snapshots = balances.select(
-        "account_id", month_start(F.col("as_of_date")).alias("balance_month"), "balance"
+    per_account = balances.groupBy("account_id", month_start(F.col("as_of_date")).alias("balance_month")).agg(
+        F.sum("balance").alias("balance")
     )
     return (
-        snapshots.join(owners, "account_id")
+        per_account.join(owners, "account_id")
         .groupBy("user_id", "balance_month")
-        .agg(F.sum("balance").alias("net_worth"))
+        .agg(F.sum("balance").cast("decimal(24,2)").alias("net_worth"))
     )
 
 
