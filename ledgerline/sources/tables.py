@@ -87,6 +87,14 @@ def table_path(base: str, name: str) -> str:
 _FILE_SCHEMAS: dict[tuple, T.StructType] = {}
 
 
+def _session_key(spark: SparkSession) -> str:
+    """The application id, or the session's identity where no SparkContext is exposed."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return f"session-{id(spark)}"
+
+
 def _file_stamp(path: str) -> tuple | None:
     """(modification time, size) of a path, or None when it cannot be read cheaply."""
     try:
@@ -112,7 +120,7 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
     declared = schema if schema is not None else ALL_TABLES[name]
     path = table_path(base, name)
     stamp = _file_stamp(path)
-    key = (spark.sparkContext.applicationId, path, stamp)
+    key = (_session_key(spark), path, stamp)
     if stamp is not None and key in _FILE_SCHEMAS:
         raw = spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
     else:
