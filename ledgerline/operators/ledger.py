@@ -248,3 +248,24 @@ def portfolio_balance_reconciliation(accounts: DataFrame, balances: DataFrame, p
         "reported_balance",
         (F.col("reported_balance") - F.col("holdings_value")).alias("difference"),
     )
+
+
+def balance_snapshot_gaps(balances: DataFrame) -> DataFrame:
+    """Month-ends between an account's first and last month-end snapshot that have no snapshot.
+
+    Net worth is never carried forward, so each gap is a month in which the
+    account is missing from its owner's net worth.  Mid-month snapshots
+    neither open nor fill a month-end.  The spine per account is bounded by
+    its history and built with ``sequence``; the anti join is on
+    (account, date), which no single account dominates.
+    """
+    month_ends = balances.where(F.col("as_of_date") == F.last_day("as_of_date")).select("account_id", "as_of_date")
+    spans = month_ends.groupBy("account_id").agg(
+        F.min("as_of_date").alias("first_end"), F.max("as_of_date").alias("last_end")
+    )
+    expected = spans.select(
+        "account_id",
+        F.explode(_months_between(month_start(F.col("first_end")), month_start(F.col("last_end")))).alias("month"),
+    ).select("account_id", month_end(F.col("month")).alias("missing_month_end"))
+    present = month_ends.select("account_id", F.col("as_of_date").alias("missing_month_end"))
+    return expected.join(present, ["account_id", "missing_month_end"], "left_anti")

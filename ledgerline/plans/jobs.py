@@ -398,3 +398,7 @@ def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return insight_log.latest_insights(insight_log.insights_view(spark, table_path(data_dir, "insights")))
+
+
+def balance_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.balance_snapshot_gaps(Ledger(spark, data_dir).account_balances)
