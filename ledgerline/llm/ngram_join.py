@@ -85,7 +85,7 @@ def signatures(elements: np.ndarray, percent: int, limits: np.ndarray) -> np.nda
         segment = ((elements >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
         values = mix(elements + np.uint64(band))
         bounds = np.searchsorted(segment, np.arange(count + 1))
-        sums = np.concatenate([[0], np.cumsum(values, dtype=np.uint64)]).astype(np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
         totals = sums[bounds[1:]] - sums[bounds[:-1]]
         empty = np.diff(bounds) == 0
         keys.append(mix(totals + salt)[~empty])
