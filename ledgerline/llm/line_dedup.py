@@ -114,6 +114,7 @@ def without_repeats(docs: DataFrame, min_words: int = 2 * GRAM_WORDS, key: str =
     """
     runs = stored(repeated_runs(docs, min_words, key, text), "line-repeats")
     runs = runs.select(F.col("doc.id").alias("_id"), F.col("doc.text_hash").alias("_hash"), F.col("runs").alias("_runs"))
+    runs = runs.hint("merge")  # they grow with the corpus, so the join takes one way at every size
     joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
     kept = F.filter(_pieces(F.col(text)), lambda p, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
     cleaned = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))
