@@ -149,8 +149,11 @@ def fit(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, key: str =
     Rows without a language or text do not count.  None if nothing is left to learn from.
     """
     labelled = docs.where("lang is not null and text is not null")
-    known = labelled.groupBy("lang").count().select(F.col("lang").alias("_lang"), F.least(F.lit(1.0), docs_per_language / F.col("count")).alias("_share"))
-    chosen = labelled.join(known, F.col("lang") == F.col("_lang")).where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return None
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, min(1.0, docs_per_language / n))))
+    chosen = labelled.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
     counts = chosen.select("lang", "text").mapInArrow(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return LanguageModel.fit(counts) if len(counts) else None
 

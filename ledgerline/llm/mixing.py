@@ -27,6 +27,7 @@ from ledgerline.llm.tables import stored
 _BLANKS = " \t\n\x0b\x0c\r"
 _GROUP_DOCS = 1024
 _STEPS, _TOLERANCE = 40, 1e-7
+_MOST_SENT = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def _multipliers(histogram: DataFrame, sizes: Sequence[int], targets: Sequence[f
         rate = _rate(F.col("size"), F.col("mean_size"), F.col("multiplier"), cap)
         words = F.col("docs") * F.col("size")
         tilt = F.col("size") / (F.col("size") + F.col("mean_size"))
-        sums = histogram.join(tried, "source_no").groupBy("source_no").agg(
+        sums = histogram.join(_sent_along(tried, len(value)), "source_no").groupBy("source_no").agg(
             F.sum(words * rate).alias("taken"), F.sum(words * tilt * rate * (1 - rate / cap)).alias("slope")
         )
         for i, taken, slope in sums.collect():
@@ -90,6 +91,11 @@ def _multipliers(histogram: DataFrame, sizes: Sequence[int], targets: Sequence[f
     return value
 
 
+def _sent_along(sources: DataFrame, count: int) -> DataFrame:
+    """A table with a row per source goes to every task, as documents of a large source would else meet in one; unless it is long."""
+    return F.broadcast(sources) if count <= _MOST_SENT else sources
+
+
 def _rate(size: Column, mean: Column, multiplier: Column, cap: float) -> Column:
     tilted = cap / (1 + (cap - 1) * F.exp(-multiplier * size / (size + mean)))
     return F.when(multiplier == math.inf, F.lit(cap)).when(multiplier == -math.inf, F.lit(0.0)).otherwise(tilted)
@@ -126,9 +132,11 @@ def mix(docs: DataFrame, plan: MixPlan = MixPlan(), source: str = "source", key:
         ],
         f"source_no int, _name {sized.schema['_source'].dataType.simpleString()}, source_size long, target double, groups int, mean_size double",
     )
+    names = _sent_along(names, len(sizes))
     known = sized.join(names, F.col("_source").eqNullSafe(F.col("_name"))).drop("_name")
     histogram = stored(known.groupBy("source_no", "mean_size", "size").agg(F.count("*").alias("docs")).where("size > 0"), "mix-histogram")
     solved = docs.sparkSession.createDataFrame(list(enumerate(_multipliers(histogram, sizes, targets, plan.cap))), "source_no int, multiplier double")
+    solved = _sent_along(solved, len(sizes))
 
     order = F.xxhash64("_key", "size")
     rows = known.groupBy("_key", "source_no", "size", "mean_size", "groups").agg(F.count("*").alias("rows")).join(solved, "source_no")
