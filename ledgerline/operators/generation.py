@@ -167,9 +167,14 @@ def parse_insight(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
     blank), ``invalid_json`` (not a JSON object), ``invalid_fields`` (title or
     body missing or not a JSON string), else NULL.  Extra keys are ignored and
     long titles are accepted; title and body are NULL whenever error is set.
+    Anything but blanks before or after the object makes the reply invalid.
     """
     reply = F.col(reply_col)
-    parsed = F.try_parse_json(reply)
+    # The parser stops after the first complete value.  Inside an array that ends with the reply's own digest, the
+    # digest is only found in second place when the whole reply is one value.
+    digest = F.sha2(reply, 256)
+    envelope = F.try_parse_json(F.concat(F.lit("["), reply, F.lit(',"'), digest, F.lit('"]')))
+    parsed = F.when(F.try_variant_get(envelope, "$[1]", "string") == digest, F.variant_get(envelope, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
 
     def is_string(field: str) -> Column:

@@ -19,14 +19,14 @@ MAX_QUESTION_CHARS = 2000
 
 # Shared system prompt for structured insights.
 INSIGHT_SYSTEM_PROMPT = (
-    "You are a careful personal-finance assistant. Reply with one JSON object with exactly two string "
-    'fields, "title" (at most 80 characters) and "body", and nothing else.'
+    "The message lists one household's figures and ends with a task. Put the result into a JSON object: "
+    '"title" holds a headline of up to 80 characters, "body" the text. Send the object alone.'
 )
 
 # Shared system prompt for free-text chat answers.
 CHAT_SYSTEM_PROMPT = (
-    "You are a careful personal-finance assistant. Answer only from the figures given; if they cannot "
-    "answer the question, say so."
+    "A household member asks about their money, and the message lists their figures. Every amount in the reply has "
+    "to come from that list. Where a figure is missing, name it instead of estimating."
 )
 
 
@@ -68,8 +68,8 @@ def _monthly_parts() -> list[str | tuple[str]]:
         "Band average spend: ", ("peer_avg_spend",), "; user at ", ("pct_of_peer",), "% of it\n",
         "Spend by month: ", ("monthly_spend_6m",), "\n",
         "Spend by category: ", ("category_breakdown",), "\n",
-        "Write one short, encouraging insight about the most important pattern, with one concrete, "
-        "number-based suggestion.",
+        "Task: pick the line that shaped this month most, explain it in two or three sentences, and set an amount "
+        "to aim for next month.",
     ]
 
 
@@ -87,8 +87,8 @@ def prompt_anomaly(context: DataFrame) -> DataFrame:
         "Spend by month: ", ("monthly_spend_6m",), "\n",
         "Spend by category: ", ("category_breakdown",), "\n",
         "Budgets exceeded in: ", ("over_budget_categories",), "\n",
-        "Say plainly whether spend jumps against the user's own months or against the band; "
-        "otherwise say it looks normal.",
+        "Task: compare the latest month with the earlier ones and with the band average. List what stands out and by "
+        "how much, or state that the month is in line with both.",
     ]
     return context.select("user_id", _template(context, parts).alias("prompt"))
 
@@ -100,7 +100,7 @@ def prompt_recommendation(context: DataFrame) -> DataFrame:
         "Budgets exceeded in: ", ("over_budget_categories",), "\n",
         "Spend: ", ("last_month_spend",), "; income: ", ("last_month_income",), "\n",
         "Spend by category: ", ("category_breakdown",), "\n",
-        "Give one practical, kind recommendation for next month's budget.",
+        "Task: choose the category where a lower limit would free the most money, and propose that limit with its reason.",
     ]
     return context.select("user_id", _template(context, parts).alias("prompt"))
 
@@ -131,7 +131,7 @@ def prompt_chat(questions: DataFrame, context: DataFrame) -> DataFrame:
         "Share of band average spend: ", ("pct_of_peer",), "%\n",
         "Spend by category: ", ("category_breakdown",), "\n",
         "Spend by month: ", ("monthly_spend_6m",), "\n",
-        "Answer briefly from these figures only.",
+        "Task: reply to the question in at most five sentences.",
     ]
     length = F.char_length("question")
     error = (

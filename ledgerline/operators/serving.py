@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions import to_double
 from ledgerline.operators.context import user_latest_month
@@ -160,7 +161,11 @@ def user_scope(mart: DataFrame, user_ids: Iterable[object] | DataFrame, column:
     repeat rows.
     """
     if isinstance(user_ids, DataFrame):
-        wanted = user_ids.select(F.col("user_id").cast("bigint").alias(column)).where(F.col(column).isNotNull())
+        given = F.col("user_id")
+        if isinstance(user_ids.schema["user_id"].dataType, (T.FractionalType, T.DecimalType)):
+            not_whole = F.raise_error(F.concat(F.lit("user id is not a whole number: "), given.cast("string")))
+            given = F.when(given.isNull() | (given == F.floor(given)), given).otherwise(not_whole)
+        wanted = user_ids.select(given.cast("bigint").alias(column)).where(F.col(column).isNotNull())
         return mart.join(wanted, column, "left_semi")
     ids = parse_user_ids(user_ids)
     return mart.where(F.col(column).isin(ids))

@@ -324,9 +324,8 @@ def latency_p95_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the metrics stream over the span files to completion and read its sink."""
     work = new_work_dir(spark, "service-metrics")
-    query = start_service_metrics(
-        spark, data_dir, f"{work}/output", f"{work}/checkpoint", file_glob="spans.parquet"
-    )
+    # As a pattern the path may be one file or a folder of part files; a plain path has to be a folder.
+    query = start_service_metrics(spark, table_path(data_dir, "{spans}"), f"{work}/output", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(SERVICE_METRICS_SCHEMA).parquet(f"{work}/output")
 

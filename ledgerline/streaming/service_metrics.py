@@ -31,6 +31,7 @@ from ledgerline.operators.telemetry import (
 from ledgerline.schemas import SPANS
 
 WATERMARK = "10 minutes"
+_SEPARATE_WATERMARKS = "spark.sql.streaming.statefulOperator.allowMultiple"
 SERVICE_METRICS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -109,4 +110,10 @@ def start_service_metrics(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # A query keeps the settings it starts with.  With this one, both stateful steps judge lateness by the current
+    # watermark; else the second of two batches in a row would still count spans of closed windows.
+    spark.conf.set(_SEPARATE_WATERMARKS, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_SEPARATE_WATERMARKS)

@@ -221,3 +221,11 @@ def test_prompts_show_only_their_fields(spark, context):
     for shown in ("mid", "2026-05-01", "1000.00", "600.00", "400.00", "Housing", "550.00", "350.00", "450.01", "133.3"):
         assert shown in monthly
     assert "200.00" not in monthly.replace('"spend":200.00', "")  # the sixth-newest net worth is not shown
+
+
+def test_replies_with_more_than_one_object_are_invalid(spark):
+    good = '{"title": "a", "body": "b"}'  # made-up model replies
+    replies = [good, f" {good}\n", f"{good} hope this helps", good + good, f"{good}, {good}", good + "]", f"{good}, 0]", f"Sure: {good}", "[1]"]
+    rows = spark.createDataFrame(list(enumerate(replies)), "insight_id long, reply string")
+    found = {r["insight_id"]: r["error"] for r in generation.parse_insight(rows).collect()}
+    assert found == {0: None, 1: None} | {i: "invalid_json" for i in range(2, len(replies))}

@@ -75,3 +75,10 @@ def test_latest_slice_is_empty_without_cashflow(spark, g):
     empty = g["cashflow"].limit(0)
     assert ctx.latest_month(empty).collect()[0]["latest_month"] is None
     assert ctx.latest_month_slice(g["spending"], ctx.latest_month_value(empty)).count() == 0
+
+
+def test_user_scope_rejects_fractional_ids_of_a_table(spark):
+    mart = spark.createDataFrame([(4,), (5,)], "user_id long")
+    assert [r.user_id for r in serving.user_scope(mart, spark.createDataFrame([(4.0,), (None,)], "user_id double")).collect()] == [4]
+    with pytest.raises(Exception, match="not a whole number"):
+        serving.user_scope(mart, spark.createDataFrame([(4.5,)], "user_id double")).collect()

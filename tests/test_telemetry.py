@@ -8,8 +8,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import telemetry
+from ledgerline.plans import jobs
 from ledgerline.schemas import SPANS
 from ledgerline.streaming.service_metrics import service_metrics, start_service_metrics
 
@@ -122,3 +124,28 @@ def test_streaming_plan_is_batch_equivalent(spark):
     df = spark.createDataFrame(make_spans(50), SPANS)
     rows = service_metrics(df).collect()
     assert {r["service_name"] for r in rows} <= {"api", "engine"}
+
+
+def test_stream_job_reads_a_table_of_part_files(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/spans.parquet").repartition(3).write.parquet(f"{scratch}/spans.parquet")
+    one, parts = (jobs.service_metrics_stream(spark, folder).count() for folder in (sf0001, scratch))
+    assert one == parts > 0
+
+
+def test_late_span_is_ignored_when_batches_follow_each_other(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def span(name: str, minute: int) -> tuple:
+        """A made-up span."""
+        return (name * 16, name * 32, BASE + dt.timedelta(minutes=minute), "api", "/a", "SPAN_KIND_SERVER", "STATUS_CODE_OK", 1.0)
+
+    for i, rows in enumerate([[span("a", 1), span("b", 60)], [span("c", 2), span("d", 61)], [span("e", 120)]]):
+        _write_batch(spark, landing, rows, f"b{i}")
+        for folder, _, names in os.walk(landing):  # one batch per file, oldest first
+            for name in names:
+                if f"b{i}" in folder + name:
+                    os.utime(os.path.join(folder, name), (1_000_000 + i * 100, 1_000_000 + i * 100))
+    start_service_metrics(spark, landing + "/*", f"{scratch}/out", f"{scratch}/chk", max_files_per_trigger=1).awaitTermination()
+    first = spark.read.parquet(f"{scratch}/out").where(F.col("window_start") == F.lit(BASE)).collect()
+    assert [round(r.request_rate * 300) for r in first] == [1]
