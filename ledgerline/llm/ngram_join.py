@@ -32,6 +32,7 @@ from ledgerline.llm.words import hashed_words, mix
 
 _SKETCH = 16
 _STAR_ROUNDS = 3
+_MOST_SENT = 500_000
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,13 @@ def _may_match(percent: int, a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar, compared on their full sets."""
+    """The pairs (a, b) that are similar, compared on their full sets.
+
+    Only sets that are in a pair move between tasks; a short list of pairs is sent to all tasks to find them.
+    """
+    pairs = stored(pairs, "candidate-pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(F.broadcast(named) if pairs.count() <= _MOST_SENT else named, "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("elements").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
