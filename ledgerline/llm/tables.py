@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.workspace import new_work_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside give back the disk of their shuffles as soon as they end, not when the driver next collects garbage."""
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``df``, written once to a fresh folder under the session's checkpoint directory and read from there.
@@ -14,5 +30,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     earlier step.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
