@@ -4,25 +4,28 @@
 call per prompt inside ``mapInPandas``, with one client per partition.  Its
 result is written once to a table and everything else (accepted insights,
 rejects, counts) is derived from that table, so later actions never call the
-model again.  A per-request journal on the shared work folder makes a retried
-task reuse the answers its failed attempt already got, so each request is sent
-at most once per run.
+model again.  A journal beside that table tells a retried task what its failed
+attempt has sent and which answers it got, so each request is sent at most
+once per run.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import sys
+import uuid
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.models import ClientFactory, RateLimitedError
+from ledgerline.models import ClientFactory, ModelClient, RateLimitedError
 
 CALL_COLUMNS = "reply string, model string, input_tokens bigint, output_tokens bigint, stop_reason string, error string"
 
@@ -54,33 +57,67 @@ def _journal_fs(path: str):
     return pafs.LocalFileSystem(), path
 
 
+_GROUP = 50
+
+
 class _Journal:
-    """One small JSON file per answered request under a shared folder."""
+    """What the attempts of one task have sent, in a shared folder.
+
+    Before a group of requests is sent, a file with their ids claims them; a
+    second file holds the replies.  Files appear under their final name only
+    when complete.  A claimed request without a reply may have reached the
+    service, so it counts as failed and is not sent again.
+    """
 
     def __init__(self, folder: str | None):
         self.fs, self.folder = _journal_fs(folder) if folder else (None, None)
-        if self.fs is not None:
-            self.fs.create_dir(self.folder, recursive=True)
-
-    def _path(self, rid: str) -> str:
-        return f"{self.folder.rstrip('/')}/{rid}.json"
-
-    def get(self, rid: str) -> dict | None:
+        self.known: dict[str, dict] = {}
         if self.fs is None:
-            return None
+            return
         from pyarrow import fs as pafs
 
-        info = self.fs.get_file_info(self._path(rid))
-        if info.type != pafs.FileType.File:
-            return None
-        with self.fs.open_input_stream(self._path(rid)) as f:
-            return json.loads(f.read().decode("utf-8"))
-
-    def put(self, rid: str, record: dict) -> None:
+        self.fs.create_dir(self.folder, recursive=True)
+        files = [f.path for f in self.fs.get_file_info(pafs.FileSelector(self.folder))]
+        for kind in (".sent", ".replies"):
+            for path in files:
+                if path.endswith(kind):
+                    self.known.update(self._read(path))
+
+    def _read(self, path: str) -> dict[str, dict]:
+        with self.fs.open_input_stream(path) as f:
+            content = f.read()
+        try:
+            return json.loads(content)
+        except ValueError:  # damaged: its requests keep the state that the other files give them
+            return {}
+
+    def write(self, kind: str, records: dict[str, dict]) -> None:
         if self.fs is None:
             return
-        with self.fs.open_output_stream(self._path(rid)) as f:
-            f.write(json.dumps(record).encode("utf-8"))
+        path = f"{self.folder.rstrip('/')}/{uuid.uuid4().hex}"
+        with self.fs.open_output_stream(f"{path}.part") as f:
+            f.write(json.dumps(records).encode("utf-8"))
+        self.fs.move(f"{path}.part", f"{path}.{kind}")
+
+
+def _failed(error: str, model: str | None) -> dict:
+    return {"reply": None, "model": model, "input_tokens": None, "output_tokens": None, "stop_reason": None, "error": error}
+
+
+def _ask(client: ModelClient, system: str, prompt: str, rid: str) -> dict:
+    model = getattr(client, "model", None)
+    try:
+        r = client.generate(system, prompt, rid)
+    except Exception as exc:
+        return _failed("rate_limited" if is_rate_limited(exc) else "api_error", model)
+    return {
+        "reply": r.text,
+        "model": model,
+        "input_tokens": r.input_tokens,
+        "output_tokens": r.output_tokens,
+        "stop_reason": r.stop_reason,
+        "error": None,
+    }
 
 
 def _call_partition(
@@ -89,30 +126,19 @@ def _call_partition(
     client = None
     book = _Journal(journal)
     for pdf in batches:
-        out = []
-        for k, prompt in zip(pdf[key].tolist(), pdf["prompt"].tolist()):
-            rid = request_id(run_id, k, prompt)
-            record = book.get(rid)
-            if record is None:
-                if client is None:
-                    client = factory()
-                try:
-                    r = client.generate(system, prompt, rid)
-                    record = {
-                        "reply": r.text,
-                        "input_tokens": r.input_tokens,
-                        "output_tokens": r.output_tokens,
-                        "stop_reason": r.stop_reason,
-                        "error": None,
-                    }
-                except Exception as exc:
-                    error = "rate_limited" if is_rate_limited(exc) else "api_error"
-                    record = {"reply": None, "input_tokens": None, "output_tokens": None, "stop_reason": None, "error": error}
-                record["model"] = getattr(client, "model", None)
-                book.put(rid, record)
-            out.append(record)
+        ids = [request_id(run_id, k, prompt) for k, prompt in zip(pdf[key].tolist(), pdf["prompt"].tolist())]
+        unsent = {rid: prompt for rid, prompt in zip(ids, pdf["prompt"].tolist()) if rid not in book.known}
+        if unsent and client is None:
+            client = factory()
+        for group in itertools.batched(unsent.items(), _GROUP):
+            book.write("sent", {rid: _failed("api_error", getattr(client, "model", None)) for rid, _ in group})
+            replies = {rid: _ask(client, system, prompt, rid) for rid, prompt in group}
+            book.write("replies", replies)
+            book.known.update(replies)
         result = pdf.drop(columns=["prompt"]).reset_index(drop=True)
-        calls = pd.DataFrame(out, columns=["reply", "model", "input_tokens", "output_tokens", "stop_reason", "error"])
+        calls = pd.DataFrame(
+            [book.known[rid] for rid in ids], columns=["reply", "model", "input_tokens", "output_tokens", "stop_reason", "error"]
+        )
         for c in ("input_tokens", "output_tokens"):
             calls[c] = calls[c].astype("Int64")
         yield pd.concat([result, calls], axis=1)
@@ -132,32 +158,44 @@ def batch_generate(
     key: str = "user_id",
     max_concurrency: int | None = None,
 ) -> DataFrame:
-    """Call the model once per prompt row and write the results once to ``output_path``.
+    """Call the model once per prompt row and add the results to the table at ``output_path``.
+
+    Keys that already have a result there, failed or not, are not sent again,
+    so repeating a call with the same path costs nothing.  Speculative
+    execution would send requests twice and is refused.
 
     ``prompts`` has the key column, ``prompt`` and any pass-through columns.
     Output columns: the key and pass-through columns, then reply, model,
     input_tokens, output_tokens, stop_reason and error (NULL, ``rate_limited``
     or ``api_error``).  One failing row never fails the others.
-    Rows are spread round-robin over ``max_concurrency`` partitions (default:
-    the session's shuffle partitions), so a user with many prompts does not
-    serialize them in one task, and the number of partitions caps how many
-    tasks call the service at once.  The returned DataFrame reads the written
-    table.
+    Rows are spread by key and prompt over ``max_concurrency`` partitions
+    (default: the session's shuffle partitions), so a retried task meets the
+    rows of its journal, and the number of partitions caps how many tasks call
+    the service at once.  The returned DataFrame reads the whole table.
     """
     _ship_package()
     spark = prompts.sparkSession
     passthrough = prompts.drop("prompt")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in passthrough.schema.fields) + ", " + CALL_COLUMNS
     partitions = max_concurrency or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    source = prompts.repartition(partitions)
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise ValueError("model calls need spark.speculation=false: a speculative task would send its requests again")
+    try:
+        answered = spark.read.schema(schema).parquet(output_path).select(key)
+        prompts = prompts.join(answered, key, "left_anti").select(*prompts.columns)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    source = prompts.repartition(partitions, key, "prompt")
     journal = f"{output_path}.journal"
     factory = client_factory
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _call_partition(batches, factory, system_prompt, key, run_id, journal)
+        own = f"{journal}/{partitions}-{TaskContext.get().partitionId()}"
+        return _call_partition(batches, factory, system_prompt, key, run_id, own)
 
-    source.mapInPandas(call, schema).write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+    source.mapInPandas(call, schema).write.mode("append").parquet(output_path)
+    return spark.read.schema(schema).parquet(output_path)
 
 
 def parse_insight(replies: DataFrame, reply_col: str = "reply") -> DataFrame:

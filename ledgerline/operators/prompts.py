@@ -73,12 +73,12 @@ def _monthly_parts() -> list[str | tuple[str]]:
     ]
 
 
-def prompt_monthly(context: DataFrame) -> DataFrame:
-    """Monthly-insight prompt: every context field except ``net_worth_6m_ago``."""
-    return context.select("user_id", _template(context, _monthly_parts()).alias("prompt"))
+def prompt_monthly(context: DataFrame, *carried: str) -> DataFrame:
+    """Monthly-insight prompt: every context field except ``net_worth_6m_ago``.  ``carried`` columns come along unchanged."""
+    return context.select("user_id", *carried, _template(context, _monthly_parts()).alias("prompt"))
 
 
-def prompt_anomaly(context: DataFrame) -> DataFrame:
+def prompt_anomaly(context: DataFrame, *carried: str) -> DataFrame:
     """Anomaly-review prompt: spend, peers, trend, breakdown and overruns only."""
     parts = [
         "Spending check for user ", ("user_id",), ".\n",
@@ -90,10 +90,10 @@ def prompt_anomaly(context: DataFrame) -> DataFrame:
         "Task: compare the latest month with the earlier ones and with the band average. List what stands out and by "
         "how much, or state that the month is in line with both.",
     ]
-    return context.select("user_id", _template(context, parts).alias("prompt"))
+    return context.select("user_id", *carried, _template(context, parts).alias("prompt"))
 
 
-def prompt_recommendation(context: DataFrame) -> DataFrame:
+def prompt_recommendation(context: DataFrame, *carried: str) -> DataFrame:
     """Budget-advice prompt for every user, overruns or not."""
     parts = [
         "Budget advice for user ", ("user_id",), ".\n",
@@ -102,7 +102,7 @@ def prompt_recommendation(context: DataFrame) -> DataFrame:
         "Spend by category: ", ("category_breakdown",), "\n",
         "Task: choose the category where a lower limit would free the most money, and propose that limit with its reason.",
     ]
-    return context.select("user_id", _template(context, parts).alias("prompt"))
+    return context.select("user_id", *carried, _template(context, parts).alias("prompt"))
 
 
 PROMPTS = {

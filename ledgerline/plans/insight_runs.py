@@ -1,14 +1,17 @@
 """Insight and chat jobs: prompt, generate once, validate, append.
 
 A run renders one prompt per context row, calls the model once per row
-(``batch_generate`` writes the calls to the run's work folder), validates the
-replies and appends the accepted insights to the log.  Failed users are
+(``batch_generate`` keeps the calls of each run id beside the log), validates
+the replies and appends the accepted insights to the log.  Repeating a run id
+uses the stored calls, failures included: it asks the model nothing for users
+already asked, and appends nothing new.  Failed users are
 skipped and reported in the rejects; a single-user run raises instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,11 +39,12 @@ class InsightRun:
     total: int
 
 
-def _calls(context: DataFrame, insight_type: str, client_factory: ClientFactory, run_id: str, work_dir: str) -> DataFrame:
+def _calls(context: DataFrame, insight_type: str, client_factory: ClientFactory, run_id: str, log: InsightLog) -> DataFrame:
     if insight_type not in INSIGHT_TYPES:
         raise ValueError(f"unknown insight type {insight_type!r}")
-    prompts = PROMPTS[insight_type](context).join(context.select("user_id", "latest_month"), "user_id")
-    calls = batch_generate(prompts, client_factory, INSIGHT_SYSTEM_PROMPT, f"{work_dir}/calls", run_id=run_id)
+    prompts = PROMPTS[insight_type](context, "latest_month")
+    path = f"{log.path.rstrip('/')}-calls/{insight_type}-{hashlib.md5(run_id.encode('utf-8')).hexdigest()}"
+    calls = batch_generate(prompts, client_factory, INSIGHT_SYSTEM_PROMPT, path, run_id=run_id)
     return parse_insight(calls.withColumnRenamed("error", "call_error")).withColumn(
         "reason", F.coalesce(F.col("call_error"), F.col("error"))
     )
@@ -63,7 +67,6 @@ def run_insights(
     log: InsightLog,
     run_id: str,
     run_time: dt.datetime,
-    work_dir: str,
     insight_type: str = "monthly",
     user_ids: list[object] | None = None,
 ) -> InsightRun:
@@ -72,9 +75,8 @@ def run_insights(
     ``period_month`` is the context's global latest month.  Rejects carry the
     user and the reason (a call error class or a validation error).
     """
-    if user_ids is not None:
-        context = context.where(F.col("user_id").isin(parse_user_ids(user_ids)))
-    parsed = _calls(context, insight_type, client_factory, run_id, work_dir)
+    wanted = F.lit(True) if user_ids is None else F.col("user_id").isin(parse_user_ids(user_ids))
+    parsed = _calls(context.where(wanted), insight_type, client_factory, run_id, log).where(wanted)
     accepted = log.append(_log_rows(parsed, insight_type), run_id, run_time)
     rejects = parsed.where(F.col("reason").isNotNull()).select("user_id", "reason")
     counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("ok"), F.count(F.lit(1)).alias("n")).first()
@@ -88,13 +90,12 @@ def run_user_insight(
     log: InsightLog,
     run_id: str,
     run_time: dt.datetime,
-    work_dir: str,
     insight_type: str = "monthly",
 ) -> DataFrame:
     """Generate and store exactly one insight for one user; any failure raises and appends nothing."""
     (uid,) = parse_user_ids([user_id])
-    scoped = context.where(F.col("user_id") == uid)
-    parsed = _calls(scoped, insight_type, client_factory, run_id, work_dir)
+    own = F.col("user_id") == uid
+    parsed = _calls(context.where(own), insight_type, client_factory, run_id, log).where(own)
     rows = parsed.select("user_id", "reason").collect()
     if not rows:
         raise UnknownUserError(f"unknown user id {uid}")

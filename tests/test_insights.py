@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,15 +89,15 @@ def test_prompts_render_values(context):
 
 def test_run_skips_failures_and_repeat_is_noop(spark, context, scratch):
     log = _empty_log(spark, f"{scratch}/log")
-    run = insight_runs.run_insights(context, flaky_factory, log, "run-a", RUN_TIME, f"{scratch}/a", "monthly")
+    run = insight_runs.run_insights(context, flaky_factory, log, "run-a", RUN_TIME, "monthly")
     assert (run.generated, run.total) == (1, 4)
     reasons = {r["user_id"]: r["reason"] for r in run.rejects.collect()}
     assert reasons == {1: "rate_limited", 2: "api_error", 3: "invalid_json"}
     stored = log.read().collect()
     assert [(r["user_id"], r["period_month"].isoformat(), r["model"]) for r in stored] == [(4, "2026-05-01", "flaky")]
-    again = insight_runs.run_insights(context, flaky_factory, log, "run-a", RUN_TIME, f"{scratch}/b", "monthly")
+    again = insight_runs.run_insights(context, flaky_factory, log, "run-a", RUN_TIME, "monthly")
     assert again.accepted.count() == 1 and log.read().count() == 1
-    insight_runs.run_insights(context, flaky_factory, log, "run-b", RUN_TIME, f"{scratch}/c", "monthly")
+    insight_runs.run_insights(context, flaky_factory, log, "run-b", RUN_TIME, "monthly")
     assert log.read().count() == 2
 
 
@@ -115,14 +116,23 @@ def test_insight_id_is_md5_prefix(spark, scratch):
 def test_single_user_run_raises(spark, context, scratch):
     log = _empty_log(spark, f"{scratch}/log")
     with pytest.raises(insight_runs.InsightRunError):
-        insight_runs.run_user_insight(context, 2, flaky_factory, log, "r", RUN_TIME, f"{scratch}/x")
+        insight_runs.run_user_insight(context, 2, flaky_factory, log, "r", RUN_TIME)
     with pytest.raises(LookupError):
-        insight_runs.run_user_insight(context, 999, flaky_factory, log, "r", RUN_TIME, f"{scratch}/y")
+        insight_runs.run_user_insight(context, 999, flaky_factory, log, "r", RUN_TIME)
     assert log.read().count() == 0
-    (row,) = insight_runs.run_user_insight(context, 4, flaky_factory, log, "r", RUN_TIME, f"{scratch}/z").collect()
+    (row,) = insight_runs.run_user_insight(context, 4, flaky_factory, log, "r", RUN_TIME).collect()
     assert row["user_id"] == 4 and log.read().count() == 1
 
 
+def test_repeated_run_asks_and_appends_nothing(spark, context, scratch):
+    log = _empty_log(spark, f"{scratch}/log")
+    first = insight_runs.run_insights(context, flaky_factory, log, "run-a", RUN_TIME)
+    again = insight_runs.run_insights(context, stub_client_factory(), log, "run-a", RUN_TIME)  # the service has recovered
+    assert (again.generated, again.total) == (first.generated, first.total) == (1, 4)
+    assert log.read().count() == 1
+    assert {r["model"] for r in log.read().collect()} == {"flaky"}
+
+
 class CountingClient:
     """Fails the test if it is ever asked anything."""
 
@@ -142,6 +152,39 @@ def test_retried_partition_reuses_journal(scratch):
     assert first[0]["reply"].tolist() == again[0]["reply"].tolist()
 
 
+class KilledClient:
+    """Ends the task in the middle of a call, as a lost executor does."""
+
+    model = "killed"
+
+    def generate(self, system, prompt, request_id):
+        raise KeyboardInterrupt
+
+
+def test_interrupted_requests_are_not_sent_again(scratch):
+    import pandas as pd
+
+    journal = f"{scratch}/journal"
+    batch = pd.DataFrame({"user_id": [1, 2], "prompt": ["a", "b"]})
+    with pytest.raises(KeyboardInterrupt):
+        list(generation._call_partition(iter([batch]), KilledClient, "sys", "user_id", "r", journal))
+    (retried,) = generation._call_partition(iter([batch]), CountingClient, "sys", "user_id", "r", journal)
+    assert retried["error"].tolist() == ["api_error", "api_error"]
+
+
+def test_damaged_journal_file_does_not_stop_the_job(scratch):
+    import pandas as pd
+
+    journal = Path(scratch) / "journal"
+    batch = pd.DataFrame({"user_id": range(120), "prompt": [f"p{i}" for i in range(120)]})
+    list(generation._call_partition(iter([batch]), stub_client_factory(), "sys", "user_id", "r", str(journal)))
+    replies = sorted(journal.glob("*.replies"))
+    assert len(replies) == 3  # many prompts a file
+    replies[0].write_text('{"half')  # deliberately damaged
+    (retried,) = generation._call_partition(iter([batch]), CountingClient, "sys", "user_id", "r", str(journal))
+    assert retried["error"].isna().sum() in (70, 100) and len(retried) == 120
+
+
 def test_chat_validation(spark, context, scratch):
     # Made-up chat questions, including invalid ids and an over-long question.
     questions = spark.createDataFrame(
