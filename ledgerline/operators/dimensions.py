@@ -1,8 +1,8 @@
 """Dimensions: users, the category tree and the merchant taxonomy.
 
-The category table is a fixed-size taxonomy, so joins against it are planned
-as broadcast joins by Spark's own size estimate; nothing here forces a
-broadcast of a table that grows with the data.
+The category table is a fixed-size taxonomy, so the flattened tree carries a
+broadcast hint: Spark estimates the size of its self-join far too high and
+could otherwise shuffle transactions by category.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ def dim_category(categories: DataFrame) -> DataFrame:
     ``group_id`` is the parent when there is one, else the category itself;
     ``group_name`` is the name of that id (NULL if it is missing).  A
     third-level category's group is its leaf parent: only one level is climbed.
+    Joins to the result broadcast it.
     """
     groups = categories.select(F.col("category_id").alias("group_id"), F.col("name").alias("group_name"))
-    return (
+    flat = (
         categories.select(
             "category_id",
             F.col("name").alias("category_name"),
@@ -41,9 +42,10 @@ def dim_category(categories: DataFrame) -> DataFrame:
             F.coalesce("parent_category_id", "category_id").alias("group_id"),
             F.col("parent_category_id").isNull().alias("is_group"),
         )
-        .join(groups, "group_id", "left")
+        .join(F.broadcast(groups), "group_id", "left")
         .select("category_id", "category_name", "kind", "group_id", "group_name", "is_group")
     )
+    return F.broadcast(flat)
 
 
 def reference_data(categories: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -196,8 +196,9 @@ def peer_comparison(cashflow: DataFrame, users: DataFrame) -> DataFrame:
     The band mean is carried as an exact sum ``S`` and count ``n``; the rounded
     outputs are ``S/n``, ``(spend·n − S)/n`` and ``spend·n·100/S``, each rounded
     once, half away from zero.  Only a handful of bands exist, so the mean is a
-    grouped aggregate joined back rather than a window over a few huge
-    partitions.
+    grouped aggregate rather than a window over a few huge partitions.  It has
+    one row per band and month, so it is sent to all tasks and the user-months
+    stay where they are.
     """
     rows = cashflow.select("user_id", "txn_month", "total_spend").join(
         users.select("user_id", "income_band"), "user_id"
@@ -206,7 +207,7 @@ def peer_comparison(cashflow: DataFrame, users: DataFrame) -> DataFrame:
         F.sum("total_spend").alias("band_spend"),
         F.count(F.lit(1)).alias("band_users"),
     )
-    joined = rows.join(bands, ["income_band", "txn_month"])
+    joined = rows.join(F.broadcast(bands), ["income_band", "txn_month"])
     spend_n = F.col("total_spend") * F.col("band_users")
     return joined.select(
         "user_id",

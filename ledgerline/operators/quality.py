@@ -82,11 +82,12 @@ def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check of a source table.
+    """One declared check of a table.
 
-    ``kind`` is ``not_null``, ``unique``, ``accepted_values`` or
-    ``relationships``; ``values`` is the allowed set and ``parent`` the
-    ``(table, key)`` a reference must match.
+    ``kind`` is ``not_null``, ``unique``, ``unique_combination``,
+    ``accepted_values`` or ``relationships``; ``values`` is the allowed set
+    and ``parent`` the ``(table, key)`` a reference must match.  The column of
+    a ``unique_combination`` is a comma-separated list.
     """
 
     table: str
@@ -147,6 +148,25 @@ SOURCE_CHECKS: tuple[Check, ...] = (
     _r("holdings", "account_id", "accounts", "account_id"),
 )
 
+# Keys, grain and status values of the marts.
+MART_CHECKS: tuple[Check, ...] = (
+    _nn("dim_user", "user_id"),
+    _u("dim_user", "user_id"),
+    _nn("dim_category", "category_id"),
+    _u("dim_category", "category_id"),
+    _nn("fct_monthly_spending", "total_spend"),
+    Check("fct_monthly_spending", "unique_combination", "user_id,txn_month,group_id"),
+    Check("fct_monthly_cashflow", "unique_combination", "user_id,txn_month"),
+    _nn("fct_budget_variance", "budget_id"),
+    _u("fct_budget_variance", "budget_id"),
+    _av("fct_budget_variance", "status", ("over", "near", "under")),
+    Check("fct_net_worth_monthly", "unique_combination", "user_id,balance_month"),
+    Check("mart_peer_comparison", "unique_combination", "user_id,txn_month"),
+    _nn("mart_ai_context", "user_id"),
+    _u("mart_ai_context", "user_id"),
+    _nn("mart_ai_context", "latest_month"),
+)
+
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "passed"]
 
 
@@ -211,6 +231,8 @@ def _report_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> li
         for c in table_checks:
             if c.kind == "unique":
                 parts.append(_count_rows(check_unique(df, c.column), table, "unique", c.column))
+            elif c.kind == "unique_combination":
+                parts.append(_count_rows(check_unique_combination(df, c.column.split(",")), table, c.kind, c.column))
             elif c.kind == "relationships":
                 parent_table, key = c.parent
                 parts.append(_relationship_failures(df, c.column, tables[parent_table], key, table))
@@ -220,7 +242,8 @@ def _report_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> li
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = SOURCE_CHECKS) -> DataFrame:
     """One row per check: table, check, column, failure count and whether it passed.
 
-    Failures count NULL rows (not_null), distinct repeated values (unique),
+    Failures count NULL rows (not_null), distinct repeated values (unique) or
+    combinations of values (unique_combination),
     distinct values outside the set (accepted_values) and child rows with a
     dangling reference (relationships).
     """

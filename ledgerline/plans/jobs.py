@@ -386,6 +386,10 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.warehouse_build(spark, data_dir, new_work_dir(spark, "warehouse"))
 
 
+def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.mart_quality_report(spark, data_dir, new_work_dir(spark, "mart-checks"))
+
+
 def insights_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return insight_log.insights_view(spark, table_path(data_dir, "insights"))
 

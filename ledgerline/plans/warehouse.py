@@ -119,3 +119,18 @@ def warehouse_build(spark: SparkSession, source_dir: str, warehouse_dir: str, ma
 
         results = list(pool.map(build, MARTS))
     return spark.createDataFrame(results, BUILD_SCHEMA)
+
+
+def mart_quality_report(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+    """Keys, grain and status values of every mart built from ``source_dir``, one row per check.
+
+    The marts are written once to ``work_dir`` and checked there, whether or not their sources would let them be
+    published.
+    """
+    marts = MartSet(Ledger(spark, source_dir), materialize=True, work_dir=work_dir)
+    tables = {}
+    for mart in MARTS:
+        path = f"{work_dir}/{mart.layer}/{mart.name}"
+        _mart_frame(marts, mart.name).write.parquet(path)
+        tables[mart.name] = spark.read.parquet(path)
+    return quality.quality_report(tables, quality.MART_CHECKS)

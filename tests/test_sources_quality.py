@@ -45,7 +45,7 @@ def test_jdbc_ranges_read_every_row_once(spark):
         txn(2, 1, "2026-01-01 10:00:00", "1.00", "debit", 201)
     ]
     frame(spark, "transactions", rows).write.format("jdbc").option("url", url).option("dbtable", "T1").options(**props).save()
-    df = jdbc_scan(spark, url, "T1", "transaction_id", 0, 100, 4, schema=schemas.TRANSACTIONS, properties=props)
+    df = jdbc_scan(spark, url, "T1", "transaction_id", 4, (0, 100), schema=schemas.TRANSACTIONS, properties=props)
     assert sorted(r["transaction_id"] for r in df.collect()) == [-5, 1, 2, 2, 50, 999, 10_000]
     assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schemas.TRANSACTIONS.fields]
 
