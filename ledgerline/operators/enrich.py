@@ -32,12 +32,13 @@ def transactions_enriched(transactions: DataFrame, accounts: DataFrame, categori
 
     Transactions of unknown accounts or categories drop out (inner joins).
     ``direction`` is trimmed and lower-cased; ``category_kind`` is the kind of
-    the transaction's own category, not of its group.
+    the transaction's own category, not of its group.  Copies of a transaction
+    agree in every column, so they are dropped as equal rows, which needs no sort.
     """
     day = utc_date(F.col("txn_ts"))
-    txns = distinct_transactions(
-        transactions.select("transaction_id", "account_id", "merchant_id", "txn_ts", "direction", "amount", "category_id")
-    )
+    txns = transactions.select(
+        "transaction_id", "account_id", "merchant_id", "txn_ts", normalized_direction(F.col("direction")).alias("direction"), "amount", "category_id"
+    ).distinct()
     owners = accounts.select("account_id", "user_id")
     cats = dim_category(categories).select(
         "category_id", "category_name", F.col("kind").alias("category_kind"), "group_id", "group_name"
@@ -53,7 +54,7 @@ def transactions_enriched(transactions: DataFrame, accounts: DataFrame, categori
             "txn_ts",
             day.alias("txn_date"),
             month_start(day).alias("txn_month"),
-            normalized_direction(F.col("direction")).alias("direction"),
+            "direction",
             "amount",
             "category_id",
             "category_name",

@@ -31,7 +31,7 @@ def test_mart_report_names_damaged_marts(spark):
 def test_jdbc_ranges_are_even(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    spark.range(500_000, 508_000).withColumnRenamed("id", "K").write.format("jdbc").options(url=url, dbtable="T", **driver).save()
+    spark.range(500_000, 508_000).withColumnRenamed("id", "k").write.format("jdbc").options(url=url, dbtable="T", **driver).save()
     read = jdbc_scan(spark, url, "T", "K", num_partitions=8, properties=driver)
     sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) <= 2000
@@ -47,3 +47,8 @@ def test_no_shuffle_on_band_or_category(spark, sf0001, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     joins = [line for line in text.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
     assert joins and not any("category_id" in j or "income_band" in j or "group_id" in j for j in joins)
+
+
+def test_enrichment_deduplicates_by_hash(spark, sf0001):
+    text = plan_text(jobs.transactions_enriched(spark, sf0001))
+    assert "HashAggregate" in text and "SortAggregate" not in text
