@@ -1,122 +1,123 @@
-"""Removing passages that repeat earlier text, by winnowing over line hashes.
+"""Removing passages that repeat earlier text, by winnowing over word hashes.
 
-Texts are cut into lines, and lines after each sentence, so that a passage inside a long
-line is found too.  A gram is the shortest run of pieces from a given one that has
-``GRAM_WORDS`` words.  Of all grams that start within the next ``GRAM_WORDS`` words the
-one with the smallest hash becomes a fingerprint, which guarantees that two texts
-sharing a passage of twice that length share a fingerprint.  Each fingerprint is joined
-to the place where it occurs first; from there the match is extended piece by piece in
-both directions, and runs of at least ``min_words`` words are deleted from the later text.
+A passage is a run of ``min_words`` words, wherever it starts and ends in its lines; blanks
+and line ends between the words do not matter.  Every passage that occurs earlier is cut,
+so longer repeats are cut from their first word to their last.
+
+Comparing all passages would shuffle a row per word, so most are ruled out first.  In
+every stretch of words the one with the smallest hash is an anchor, and the words from
+there on are its fingerprint.  The stretch and the fingerprint together are as long as a
+passage, so equal passages have an equal fingerprint at the same place.  Only passages
+around fingerprints that occur more than once are then compared.
 
 Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.mixing import word_count
 from ledgerline.llm.tables import stored
 
-GRAM_WORDS = 25
-_MOST_PIECES = 6
+MIN_WORDS = 50
 _BLANKS = " \t\n\x0b\x0c\r"
-_MARK = "\x01"
-
-
-def _pieces(text: Column) -> Column:
-    """The text in pieces that give it back when put together: cut after line ends, and after blanks that end a sentence."""
-    marked = text
-    for end in ("\n", ". ", "! ", "? "):
-        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
-    by_pattern = F.split(text, r"(?<=\n)|(?<=[.!?] )")
-    return F.when(F.contains(text, F.lit(_MARK)), by_pattern).otherwise(F.split(marked, _MARK))
-
+_POSITION = (1 << 32) - 1
 
-def _blank_count(piece: Column) -> Column:
-    """Words of a piece, taken as one more than its blanks; none if it is blank."""
-    inner = F.btrim(piece, F.lit(_BLANKS))
-    return F.when(F.length(inner) == 0, 0).otherwise(1 + F.length(inner) - F.length(F.replace(inner, F.lit(" "), F.lit(""))))
 
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(_BLANKS)), r"[\x20\x09-\x0D]+")
 
-def _grams() -> Column:
-    """For each piece: the hash and length of the shortest run from it that has enough words; the last runs of a text may have fewer."""
-    total, cases = "", []
-    for n in range(1, _MOST_PIECES + 1):
-        total += (" + " if total else "") + (f"get(words, i + {n - 1})" if n > 1 else "w")
-        run = ", ".join(f"get(hashes, i + {k})" for k in range(n))
-        enough = f"{total} >= {GRAM_WORDS}" if n < _MOST_PIECES else f"get(words, i + {n - 1}) is not null"
-        cases.append(f"when {enough} then named_struct('hash', xxhash64({run}), 'at', i, 'n', {n})")
-    return F.expr(f"transform(words, (w, i) -> case {' '.join(cases)} end)")
 
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _minima() -> Column:
-    """The gram of smallest hash among those that start within each gram; neighbours that agree count once."""
-    least = "transform(grams, (g, i) -> if(g is null, null, array_min(slice(grams, i + 1, g.n))))"
-    return F.expr(f"transform(array({least}), m -> filter(m, (x, i) -> x is not null and (i = 0 or not (x.at <=> m[greatest(i - 1, 0)].at))))[0]")
 
+def _thirds(min_words: int) -> int:
+    """How often a stretch of up to 0.6 passages can be cut in three."""
+    return max(0, int(math.log(max(1.0, 0.6 * min_words), 3)))
 
-def _matched_pieces() -> Column:
-    """The pieces around each match that equal those around its first occurrence, as far as the next fingerprint can be."""
-    reach = 2 * _MOST_PIECES
 
-    def equal(sign: str) -> str:
-        same = f"coalesce(get(hashes, m.at {sign} k) = get(first_hashes, m.first_at {sign} k), false)"
-        return f"coalesce(nullif(array_position(transform(sequence(1, {reach}), k -> {same}), false), 0) - 1, {reach})"
+def _fingerprints(min_words: int) -> Column:
+    """Hash and position of the fingerprints of the array ``words``.
 
-    run = f"sequence(cast(m.at - {equal('-')} as int), cast(m.at + {equal('+')} as int))"
-    return F.expr(f"array_distinct(flatten(transform(filter(matches, m -> hashes[m.at] = first_hashes[m.first_at]), m -> {run})))")
-
-
-def _long_runs(min_words: int) -> Column:
-    """Runs (first, last) of neighbours in the sorted array ``repeated`` that have enough words."""
-    firsts = "filter(repeated, (p, i) -> i = 0 or repeated[greatest(i - 1, 0)] <> p - 1)"
-    lasts = "filter(repeated, (p, i) -> coalesce(get(repeated, i + 1) <> p + 1, true))"
-    words = "aggregate(slice(words, r.first + 1, r.last - r.first + 1), 0, (a, w) -> a + w)"
-    return F.expr(f"filter(zip_with({firsts}, {lasts}, (f, l) -> named_struct('first', f, 'last', l)), r -> {words} >= {min_words})")
+    Hashes carry their position in the low half, so that the least of a stretch tells where it is and ties go to the first.
+    """
+    steps = _thirds(min_words)
+    stretch = 3**steps
+    gram = ", ".join(f"get(h, p + {k}) - p" for k in range(min_words + 1 - stretch))
+    at = f"cast(a & {_POSITION} as int)"
+    grams = f"transform(array_distinct(slice(m{steps}, 1, greatest(size(m{steps}) - {min_words - 1}, 0))), a -> {_let('p', at, f'struct(xxhash64({gram}) as hash, p as at)')})"
+    for n in range(steps, 0, -1):
+        width = 3 ** (n - 1)
+        least = f"transform(m{n - 1}, (x, i) -> least(x, get(m{n - 1}, i + {width}), get(m{n - 1}, i + {2 * width})))"
+        grams = _let(f"m{n}", least, grams)
+    return F.expr(_let("h", "transform(words, (w, i) -> shiftleft(cast(hash(w) as bigint), 32) + i)", _let("m0", "h", grams)))
+
+
+def _passages(min_words: int) -> Column:
+    """Hash and first word of all passages of the array ``words`` that have one of ``anchors`` in their first stretch."""
+    part = math.isqrt(min_words - 1) + 1
+    short = ", ".join(f"get(h, i + {k})" for k in range(part))
+    whole = ", ".join(f"get(g, s + {k})" for k in [*range(0, min_words - part, part), min_words - part])
+    near = f"flatten(transform(anchors, a -> sequence(greatest(a - {3 ** _thirds(min_words) - 1}, 0), a)))"
+    starts = f"filter(array_distinct({near}), s -> s <= size(h) - {min_words})"
+    hashed = f"transform({starts}, s -> struct(xxhash64({whole}) as hash, s as at))"
+    return F.expr(_let("h", "transform(words, w -> xxhash64(w))", _let("g", f"transform(h, (x, i) -> xxhash64({short}))", hashed)))
+
+
+def _runs(min_words: int) -> Column:
+    """Words (first, last) covered by the passages that start at ``starts``; those that touch are one run."""
+    firsts = f"filter(starts, (s, i) -> i = 0 or starts[greatest(i - 1, 0)] < s - {min_words})"
+    lasts = f"filter(starts, (s, i) -> coalesce(get(starts, i + 1) > s + {min_words}, true))"
+    return F.expr(_let("starts", "array_sort(collect_list(at))", f"zip_with({firsts}, {lasts}, (f, l) -> struct(f as first, l + {min_words - 1} as last))"))
+
+
+def _first_places(places: DataFrame, purpose: str) -> DataFrame:
+    """The first place of every hash that has more than one.
+
+    Stored, so that a join with it can split the places of a very common hash over tasks.
+    """
+    place = F.struct("doc", "at")
+    ends = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return stored(ends.where(F.col("first") != F.col("last")).select("hash", "first"), purpose).hint("merge")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 2 * GRAM_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document with repeated passages: doc (its id and text hash) and runs, the pieces (first, last) to delete.
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document with repeated passages: doc (its id and text hash) and runs, the words (first, last) to delete.
 
-    Earlier means a smaller id, or a smaller place in the same document.
+    Earlier means a smaller id, or a place in the same document that ends before the repeat starts.
     """
     doc = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("doc")
-    pieces = docs.where(F.length(text) > 0).select(doc, _pieces(F.col(text)).alias("pieces"))
-    lines = pieces.select(
-        "doc",
-        F.transform("pieces", lambda p: F.xxhash64(F.btrim(p, F.lit(_BLANKS)))).alias("hashes"),
-        F.transform("pieces", _blank_count).alias("words"),
-    )
-    lines = stored(lines, "line-hashes")
-    minima = lines.withColumn("grams", _grams()).select("doc", F.inline(_minima()))
-    places = stored(minima.select("doc", "hash", "at"), "line-fingerprints")
-    first = places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("last"))
-    first = first.where(F.col("first") != F.col("last")).select("hash", "first")
-    matches = places.join(first, "hash").where(F.struct("doc", "at") != F.col("first"))
-    pairs = matches.groupBy("doc", F.col("first.doc").alias("first_doc")).agg(
-        F.collect_list(F.struct("at", F.col("first.at").alias("first_at"))).alias("matches")
-    )
-    once = lines.dropDuplicates(["doc"])
-    sources = once.select(F.col("doc").alias("first_doc"), F.col("hashes").alias("first_hashes"))
-    found = pairs.join(once.select("doc", "hashes"), "doc").join(sources, "first_doc").select("doc", _matched_pieces().alias("repeated"))
-    together = found.groupBy("doc").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("repeated")))).alias("repeated"))
-    return together.join(once.select("doc", "words"), "doc").select("doc", _long_runs(min_words).alias("runs")).where(F.size("runs") > 0)
-
-
-def without_repeats(docs: DataFrame, min_words: int = 2 * GRAM_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    texts = docs.where(F.length(text) > 0).select(doc, F.col(text).alias("text"))
+    prints = texts.select("doc", _words(F.col("text")).alias("words")).select("doc", F.inline(_fingerprints(min_words)))
+    prints = stored(prints, "fingerprints")
+    anchors = prints.join(_first_places(prints, "common-fingerprints"), "hash", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("anchors"))
+    near = texts.join(anchors.hint("merge"), "doc").select("doc", "anchors", _words(F.col("text")).alias("words"))
+    passages = stored(near.select("doc", F.inline(_passages(min_words))), "passages")
+    repeats = passages.join(_first_places(passages, "common-passages"), "hash")
+    later = (F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words)
+    return repeats.where(later).select("doc", "at").distinct().groupBy("doc").agg(_runs(min_words).alias("runs"))
+
+
+def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the new column removed_words (long).
 
     The first occurrence of every passage stays, so nothing is lost altogether; a document that only repeats others ends
     up with an empty text.  All other texts come back unchanged, null and empty ones included.  Rows that repeat both id
     and text count as one document and get the same result.
     """
-    runs = stored(repeated_runs(docs, min_words, key, text), "line-repeats")
+    runs = stored(repeated_runs(docs, min_words, key, text), "repeats")
     runs = runs.select(F.col("doc.id").alias("_id"), F.col("doc.text_hash").alias("_hash"), F.col("runs").alias("_runs"))
     runs = runs.hint("merge")  # they grow with the corpus, so the join takes one way at every size
     joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    kept = F.filter(_pieces(F.col(text)), lambda p, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+    pieces = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the blanks after them
+    blank_start = F.ascii(text).isin(*map(ord, _BLANKS)).cast("int")  # such blanks are a piece, and go with the first word
+    kept = F.filter(pieces, lambda p, i: ~F.exists("_runs", lambda r: F.greatest(i - blank_start, F.lit(0)).between(r["first"], r["last"])))
     cleaned = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))
     removed = F.when(F.col("_runs").isNull(), F.lit(0)).otherwise(word_count(F.col(text)) - word_count(cleaned)).cast("long")
     others = [F.col(c) for c in docs.columns if c not in (text, "removed_words")]

@@ -129,6 +129,18 @@ def test_repeated_passages_are_cut_from_later_texts(spark):
     assert found[4].text == ""
 
 
+def test_repeats_are_cut_from_their_first_word_to_their_last(spark):
+    passage = prose(9, 53)
+    unbroken = prose(11, 51).replace(".", "").lower()
+    rows = [(1, f"Here {passage} ends\n{prose(1, 30)}"), (2, f"There starts {passage} and goes on. {prose(2, 60)}")]
+    rows += [(3, f"Zero {unbroken} one."), (4, f"\n Two {unbroken.replace(' ', chr(10), 3)} three."), (5, "again " * 120), (6, prose(9, 49))]
+    found = {r.doc_id: (r.text, r.removed_words) for r in line_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2] == (f"There starts and goes on. {prose(2, 60)}", 53)
+    assert found[4] == ("\n Two three.", 51)
+    assert found[5] == ("again " * 50, 70)
+    assert all(found[i] == (rows[i - 1][1], 0) for i in (1, 3, 6))
+
+
 def test_line_dedup_uses_dataframe_functions_only(spark, odd, capsys):
     line_dedup.without_repeats(documents(spark, odd)).explain("formatted")
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
