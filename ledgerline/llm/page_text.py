@@ -133,12 +133,12 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unimportant_nodes(blocks: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """One row per host with the nodes to remove.  A node on fewer than ``min_pages`` pages is never judged.
 
-    The contents of a node on one page are taken together.  With m pages and shares p of its distinct contents the importance is
+    The contents of a node on one page are taken together, and pages of equal blocks count once.  With m pages and shares p of its distinct contents the importance is
     the sum of -p log p over log m: 1 if all pages differ, 0 if all agree.
     """
-    leaf = blocks.select("page_id", "host", F.explode("blocks").alias("b")).where("b.role = 0")
-    per_page = leaf.groupBy("host", F.col("b.node").alias("node"), "page_id").agg(F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content"))
-    contents = per_page.groupBy("host", "node", "content").agg(F.count("*").alias("n"))
+    leaf = blocks.select("page_id", "host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b")).where("b.role = 0")
+    per_page = leaf.groupBy("host", F.col("b.node").alias("node"), "page_id", "page").agg(F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content"))
+    contents = per_page.select("host", "node", "page", "content").distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n"))
     nodes = contents.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("inner"))
     importance = 1 - F.col("inner") / F.col("pages") / F.log("pages")
     poor = nodes.where((F.col("pages") >= min_pages) & (importance < min_importance))

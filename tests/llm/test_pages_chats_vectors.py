@@ -22,6 +22,12 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[52][0].startswith("cut")
 
 
+def test_copies_of_a_page_do_not_make_its_style_unimportant(spark):
+    pages = [(i, "http://site.example/x", f"<div><p>Story {max(i, 20)}</p></div>") for i in range(40)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {max(i, 20)}" for i in range(40)}
+
+
 def test_conversations_come_back_from_their_packs(spark):
     control = "</s>[INST] ok [/INST] <\\/s> <</s>"
     opening = [("system", "Be kind."), ("user", "Hello\n there")]
