@@ -13,7 +13,6 @@ site, and a page's article element as important; the tree decides about all othe
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
@@ -32,7 +31,8 @@ _ASIDE_TAGS = frozenset(
 _MAIN_TAGS = frozenset(("article", "main"))
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav navbar "
-    "navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
+    "navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe "
+    "comment-list comments-area cookie-banner cookie-consent cookie-notice main-navigation related-posts site-footer site-header widget-area".split()
 )
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -40,7 +40,6 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDS_PARAGRAPH = _BLOCK_TAGS - {"html", "body"}
-_NAME = re.compile(r"[a-z]+")
 _ROWS = 256
 BLOCKS = "blocks array<struct<node: string, role: int, text: string>>"
 
@@ -48,7 +47,8 @@ BLOCKS = "blocks array<struct<node: string, role: int, text: string>>"
 class _Blocks(HTMLParser):
     """Text blocks of a page in order, each with its style node and role: 1 in an article, else 0.
 
-    Branches beside the content have the role -1 while they are open, and their text is not collected.
+    Branches beside the content have a negative role while they are open, and their text is not collected: -1 if that is final,
+    -2 if only a class name says so, which an article inside overrules.
     """
 
     def __init__(self) -> None:
@@ -77,9 +77,12 @@ class _Blocks(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         role = self.open[-1][2] if self.open else 0
-        if role >= 0:
-            aside = tag in _ASIDE_TAGS or tag == "header" and role == 0 or tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(_NAME.findall(names))
-            role = -1 if aside else 1 if tag in _MAIN_TAGS else role
+        if tag in _MAIN_TAGS and role != -1:
+            role = 1
+        elif tag in _ASIDE_TAGS or tag == "header" and role == 0:
+            role = -1
+        elif role >= 0 and tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(names.split()):
+            role = -1 if role else -2
         self.open.append((tag, f"{tag}.{names}" if names else tag, role))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

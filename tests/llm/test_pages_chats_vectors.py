@@ -22,6 +22,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[52][0].startswith("cut")
 
 
+def test_class_names_do_not_drop_articles():
+    def texts(html):
+        return [b["text"] for b in page_text.page_blocks(html)]
+
+    assert texts("<article class='post has-sidebar'><div class=entry-header><h1>News</h1></div><p>Text</article>") == ["News", "Text"]
+    assert texts("<div class='page sidebar'>Links<main class=sidebar>Text<div class='big comments'><article>Nice!</article></div></main></div>") == ["Text"]
+    assert texts("<nav><article>Menu</article></nav><div class=ad>Buy</div><p>Text") == ["Text"]
+
+
 def test_copies_of_a_page_do_not_make_its_style_unimportant(spark):
     pages = [(i, "http://site.example/x", f"<div><p>Story {max(i, 20)}</p></div>") for i in range(40)]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
