@@ -8,7 +8,7 @@ node's contents, relative to the most it could be, is its importance.
 
 Branches that HTML itself marks as something else than content (menus, page headers
 and footers, sidebars, forms, scripts, comments, adverts) count as unimportant on any
-site, and a page's article element as important; the tree decides about all others.
+site.  The tree decides about all others; in an article it takes a lower importance to remove a node.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from ledgerline.llm.tables import stored
 
 MIN_PAGES = 8
 MIN_IMPORTANCE = 0.6
+MIN_IN_ARTICLE = 0.3
 _ASIDE_TAGS = frozenset(
     "head script style noscript template iframe object svg canvas nav footer aside form button select textarea input dialog menu".split()
 )
@@ -139,12 +140,13 @@ def unimportant_nodes(blocks: DataFrame, min_pages: int = MIN_PAGES, min_importa
     The contents of a node on one page are taken together, and pages of equal blocks count once.  With m pages and shares p of its distinct contents the importance is
     the sum of -p log p over log m: 1 if all pages differ, 0 if all agree.
     """
-    leaf = blocks.select("page_id", "host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b")).where("b.role = 0")
-    per_page = leaf.groupBy("host", F.col("b.node").alias("node"), "page_id", "page").agg(F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content"))
-    contents = per_page.select("host", "node", "page", "content").distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n"))
-    nodes = contents.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("inner"))
+    leaf = blocks.select("page_id", "host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
+    per_page = leaf.groupBy("host", F.col("b.node").alias("node"), F.col("b.role").alias("role"), "page_id", "page").agg(F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content"))
+    contents = per_page.select("host", "node", "role", "page", "content").distinct().groupBy("host", "node", "role", "content").agg(F.count("*").alias("n"))
+    nodes = contents.groupBy("host", "node", "role").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("inner"))
     importance = 1 - F.col("inner") / F.col("pages") / F.log("pages")
-    poor = nodes.where((F.col("pages") >= min_pages) & (importance < min_importance))
+    least = F.when(F.col("role") > 0, min(MIN_IN_ARTICLE, min_importance)).otherwise(min_importance)
+    poor = nodes.where((F.col("pages") >= min_pages) & (importance < least))
     return poor.groupBy("host").agg(F.collect_set("node").alias("removed"))
 
 
@@ -158,6 +160,6 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: floa
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(_parsed, f"page_id {ids}, url string, host string, {BLOCKS}"), "page-blocks")
     removed = stored(unimportant_nodes(parsed, min_pages, min_importance), "site-styles")
     joined = parsed.join(removed, "host", "left")
-    kept = F.filter("blocks", lambda b: (b["role"] > 0) | ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -31,6 +31,13 @@ def test_class_names_do_not_drop_articles():
     assert texts("<nav><article>Menu</article></nav><div class=ad>Buy</div><p>Text") == ["Text"]
 
 
+def test_notices_that_repeat_in_the_articles_of_a_site_are_removed(spark):
+    page = "<article><p>Story {}</p><div class=hint><p>Read our magazine</p></div></article>"
+    pages = [(i, "http://site.example/x", page.format(i)) for i in range(12)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(12)}
+
+
 def test_copies_of_a_page_do_not_make_its_style_unimportant(spark):
     pages = [(i, "http://site.example/x", f"<div><p>Story {max(i, 20)}</p></div>") for i in range(40)]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
