@@ -141,6 +141,13 @@ def test_repeats_are_cut_from_their_first_word_to_their_last(spark):
     assert all(found[i] == (rows[i - 1][1], 0) for i in (1, 3, 6))
 
 
+def test_words_between_tabs_count_towards_a_passage(spark):
+    words = prose(13, 60).split()
+    table = "\n".join("\t".join(words[i : i + 5]) for i in range(0, 60, 5))
+    docs = spark.createDataFrame([(1, table), (2, f"Copied:\n{table}")], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.removed_words) for r in line_dedup.without_repeats(docs).collect()} == {1: (table, 0), 2: ("Copied:\n", 60)}
+
+
 def test_line_dedup_uses_dataframe_functions_only(spark, odd, capsys):
     line_dedup.without_repeats(documents(spark, odd)).explain("formatted")
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
