@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, language_id, line_dedup, mixing, ngram_join, page_text, quality_model, quality_rules, search
+from ledgerline.llm import bpe, language_id, line_dedup, mixing, ngram_join, page_text, phrases, quality_model, quality_rules, search
 from ledgerline.sources import table_path
 
 
@@ -74,3 +74,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages that repeat earlier text."""
     return line_dedup.without_repeats(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_words")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.top_phrases(_table(spark, data_dir, "documents"))

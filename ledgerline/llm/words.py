@@ -53,22 +53,23 @@ class Words:
         return mix(h), np.arange(len(h)) <= last
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return at, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def _hash(data: np.ndarray, at: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    inside = ~_SPACE[data]
+def hash_bytes(data: np.ndarray, at: np.ndarray, lower: bool, blank: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the words between ``blank`` bytes; ``at`` holds the bounds of the documents."""
+    inside = ~blank[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     edges = at[:-1][at[:-1] < len(data)]
     starts[edges] = inside[edges]
     begin = np.flatnonzero(starts)
     if not len(begin):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+        return np.zeros(0, np.uint64), begin
     place = np.arange(len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data)))) if begin[0] == 0 else np.concatenate(
         [np.zeros(begin[0], np.int64), np.arange(begin[0], len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data))))]
     )
@@ -76,7 +77,7 @@ def _hash(data: np.ndarray, at: np.ndarray, lower: bool) -> tuple[np.ndarray, np
     if place.max() >= _PLACE:
         values = values * (2 * (place // _PLACE) + 1).astype(np.uint64)
     values[~inside] = 0
-    return mix(np.add.reduceat(values, begin)), np.searchsorted(begin, at)
+    return mix(np.add.reduceat(values, begin)), begin
 
 
 def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
@@ -85,10 +86,11 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     ``lower`` treats A to Z like a to z.  A text longer than a chunk is a chunk of its own, so memory is bounded by the
     longest text.
     """
-    at, data = _bytes(texts)
+    at, data = text_bytes(texts)
     lo = 0
     while lo < len(texts):
         hi = max(lo + 1, int(np.searchsorted(at, at[lo] + CHUNK_BYTES, "right")) - 1)
-        hashes, first = _hash(data[at[lo] : at[hi]], at[lo : hi + 1] - at[lo], lower)
-        yield Words(lo, hi, hashes, first)
+        bounds = at[lo : hi + 1] - at[lo]
+        hashes, begin = hash_bytes(data[at[lo] : at[hi]], bounds, lower)
+        yield Words(lo, hi, hashes, np.searchsorted(begin, bounds))
         lo = hi
