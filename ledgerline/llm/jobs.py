@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, language_id, line_dedup, mixing, ngram_join, page_text, phrases, quality_model, quality_rules, search
+from ledgerline.llm import bpe, language_id, line_dedup, mixing, ngram_join, page_text, phrases, quality_model, quality_rules, search, warc
 from ledgerline.sources import table_path
+from ledgerline.sources.workspace import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,22 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.top_phrases(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back: size, digest and kind of each record.
+
+    Size and digest of a response are taken from the payload itself, those of a revisit from its record.
+    """
+    pages = _table(spark, data_dir, "pages")
+    path = new_work_dir(spark, "web-archives")
+    warc.write_archives(pages, path)
+    records = warc.read_archives(spark, path)
+    key_type = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("key").cast(key_type).alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast(key_type).alias("refers_to"),
+    )

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.workspace import new_work_dir
 
@@ -33,3 +34,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     with _shuffles_removed(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_common(rows: DataFrame, values: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` joined to the one row of ``values`` that has their ``key``, however many rows share a key.
+
+    ``values`` tells in ``count`` how many rows have each key.  Keys that hold a thousandth of all rows or more are at most a
+    thousand, so they go to all tasks and their rows stay where they are; the rest is too spread out to fill a task.
+    """
+    total = rows.count()
+    often = F.col(count) * 1000 >= total
+    others = [c for c in values.columns if c not in (key, count)]
+    marked = rows.join(F.broadcast(values.where(often).select(key, F.struct(*others).alias("_often"))), key, "left")
+    hot = marked.where(F.col("_often").isNotNull()).select(*rows.columns, *(F.col(f"_often.{c}").alias(c) for c in others))
+    cold = marked.where(F.col("_often").isNull()).select(*rows.columns).join(values.where(~often).select(key, *others), key)
+    return hot.unionByName(cold.select(*hot.columns))
