@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_end, month_start, normalized_direction, utc_month
-from ledgerline.functions.money import money_floor
+from ledgerline.functions.money import money_floor, round_ratio
 from ledgerline.operators.enrich import distinct_transactions
 
 # Lowest month-end balance a checking account rolls forward to.
@@ -269,3 +269,26 @@ def balance_snapshot_gaps(balances: DataFrame) -> DataFrame:
     ).select("account_id", month_end(F.col("month")).alias("missing_month_end"))
     present = month_ends.select("account_id", F.col("as_of_date").alias("missing_month_end"))
     return expected.join(present, ["account_id", "missing_month_end"], "left_anti")
+
+
+def portfolio_performance(holdings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cost, value, gain and share of the portfolio per user, date and asset class, over all accounts of a user.
+
+    Positions are summed per account first, so the join to owners sees one row per account, date and class.  Percentages come
+    from the exact sums and are NULL where they would divide by zero.
+    """
+    per_account = holdings.groupBy("account_id", "as_of_date", "asset_class").agg(F.sum("market_value").alias("market_value"), F.sum("cost_basis").alias("cost_basis"))
+    grain = ["user_id", "as_of_date", "asset_class"]
+    totals = per_account.join(accounts.select("account_id", "user_id"), "account_id").groupBy(*grain).agg(
+        F.sum("market_value").cast("decimal(24,2)").alias("market_value"), F.sum("cost_basis").cast("decimal(24,2)").alias("cost_basis")
+    )
+    whole = F.sum("market_value").over(W.partitionBy("user_id", "as_of_date")).cast("decimal(24,2)")
+    gain = (F.col("market_value") - F.col("cost_basis")).cast("decimal(25,2)")
+    return totals.withColumn("gain", gain).withColumn("whole", whole).select(
+        *grain,
+        "market_value",
+        "cost_basis",
+        "gain",
+        round_ratio(F.col("gain") * F.lit(100), F.col("cost_basis"), 1, 22).alias("gain_pct"),
+        round_ratio(F.col("market_value") * F.lit(100), F.col("whole"), 1, 22).alias("weight_pct"),
+    )

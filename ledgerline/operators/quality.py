@@ -167,6 +167,35 @@ MART_CHECKS: tuple[Check, ...] = (
     _nn("mart_ai_context", "latest_month"),
 )
 
+# Keys and references of the staging tables.
+STAGING_CHECKS: tuple[Check, ...] = (
+    _nn("stg_users", "user_id"),
+    _u("stg_users", "user_id"),
+    _nn("stg_accounts", "account_id"),
+    _u("stg_accounts", "account_id"),
+    _nn("stg_accounts", "user_id"),
+    _r("stg_accounts", "user_id", "stg_users", "user_id"),
+    _nn("stg_categories", "category_id"),
+    _u("stg_categories", "category_id"),
+    _nn("stg_merchants", "merchant_id"),
+    _u("stg_merchants", "merchant_id"),
+    _nn("stg_transactions", "transaction_id"),
+    _u("stg_transactions", "transaction_id"),
+    _nn("stg_transactions", "account_id"),
+    _r("stg_transactions", "account_id", "stg_accounts", "account_id"),
+    _nn("stg_transactions", "category_id"),
+    _r("stg_transactions", "category_id", "stg_categories", "category_id"),
+    _av("stg_transactions", "direction", schemas.DIRECTIONS),
+    _nn("stg_transactions", "amount"),
+    _nn("stg_budgets", "budget_id"),
+    _u("stg_budgets", "budget_id"),
+    _r("stg_account_balances", "account_id", "stg_accounts", "account_id"),
+    _nn("stg_holdings", "holding_id"),
+    _u("stg_holdings", "holding_id"),
+)
+
+INSIGHT_CHECKS: tuple[Check, ...] = (_nn("mart_ai_insights", "insight_id"), _u("mart_ai_insights", "insight_id"))
+
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "passed"]
 
 

@@ -8,9 +8,9 @@ rather than no row.  Money is converted to double as the very last step.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,3 +204,57 @@ def context_lookup(context: DataFrame, user_ids: Iterable[object] | None = None)
     if missing:
         raise UnknownUserError(f"unknown user id {missing[0]}")
     return rows
+
+
+def user_dashboard(marts: Mapping[str, DataFrame], user_ids: Iterable[object] | None = None) -> DataFrame:
+    """What a household's dashboard shows, one row per user, from the published marts alone.
+
+    ``month`` is the user's own latest cashflow month; spend, categories, exceeded budgets and peers are those of that
+    month.  ``net_worth_6m`` holds the six newest months with a net worth, oldest first.  Money stays decimal, missing
+    values are NULL and missing lists empty.  ``user_ids`` keeps only those users; one that is not in the user dimension is
+    an ``UnknownUserError``.
+    """
+    ids = None if user_ids is None else parse_user_ids(user_ids)
+    wanted = F.lit(True) if ids is None else F.col("user_id").isin(ids)
+    own = {name: df.where(wanted) for name, df in marts.items() if "user_id" in df.columns}
+    users = own["dim_user"].select("user_id", "full_name")
+    if ids is not None:
+        known = {r["user_id"] for r in users.collect()}
+        if missing := [i for i in ids if i not in known]:
+            raise UnknownUserError(f"unknown user id {missing[0]}")
+
+    latest = own["fct_monthly_cashflow"].groupBy("user_id").agg(F.max_by(F.struct("txn_month", "total_spend"), "txn_month").alias("own"))
+    latest = latest.select("user_id", F.col("own.txn_month").alias("month"), F.col("own.total_spend").alias("total_spend"))
+
+    def of_month(mart: str, column: str) -> DataFrame:
+        return own[mart].withColumnRenamed(column, "month").join(latest.select("user_id", "month"), ["user_id", "month"], "left_semi")
+
+    def listed(rows: DataFrame, order: list[Column], item: Column, name: str) -> DataFrame:
+        items = F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))
+        return rows.groupBy("user_id").agg(F.transform(items, lambda x: x["item"]).alias(name))
+
+    categories = listed(
+        of_month("fct_monthly_spending", "txn_month"),
+        [(-F.col("total_spend")).alias("spend"), F.col("group_id")],
+        F.struct(F.col("group_name").alias("category"), F.col("total_spend").alias("spend"), "txn_count"),
+        "categories",
+    )
+    names = F.broadcast(marts["dim_category"].select(F.col("category_id").alias("group_id"), "group_name"))  # a fixed taxonomy
+    over = listed(
+        of_month("fct_budget_variance", "period_month").where("over_budget").join(names, "group_id", "left"),
+        [F.col("budget_id")],
+        F.struct(F.col("group_name").alias("category"), "limit_amount", "actual_spend"),
+        "over_budget",
+    )
+    newest = Window.partitionBy("user_id").orderBy(F.desc("balance_month"))
+    recent = own["fct_net_worth_monthly"].withColumn("_n", F.row_number().over(newest)).where("_n <= 6")
+    worth = listed(recent, [F.col("balance_month")], F.struct(F.col("balance_month").alias("month"), "net_worth"), "net_worth_6m")
+    peers = of_month("mart_peer_comparison", "txn_month").select("user_id", "peer_avg_spend", "pct_of_peer")
+
+    joined = users
+    for part in (latest, categories, over, worth, peers):
+        joined = joined.join(part, "user_id", "left")
+    empty = {name: F.coalesce(name, F.array().cast(part.schema[name].dataType)).alias(name) for part, name in ((categories, "categories"), (over, "over_budget"), (worth, "net_worth_6m"))}
+    return joined.select(
+        "user_id", "full_name", "month", "total_spend", empty["categories"], empty["over_budget"], empty["net_worth_6m"], "peer_avg_spend", "pct_of_peer"
+    )

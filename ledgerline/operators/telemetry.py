@@ -138,3 +138,34 @@ def latency_p95_endpoint(
     """Estimated 95th-percentile duration per span name (services pooled), server spans only."""
     server = distinct_spans(spans).where(F.col("span_kind") == SERVER_KIND)
     return _latency(server, "span_name", bounds, q, window, slide)
+
+
+def trace_summary(spans: DataFrame) -> DataFrame:
+    """One row per trace: start, duration over all services, span count, services, errors and the services that failed.
+
+    A re-sent span counts once and a negative duration as 0.  The order and lateness of spans do not matter, and all parts
+    are combined before the shuffle, so a trace may hold any share of the spans.
+    """
+    micros = F.unix_micros("ts").cast("decimal(20,0)")
+    length = F.greatest(F.coalesce("duration_ms", F.lit(0.0)), F.lit(0.0)).cast("decimal(24,6)")
+    columns = ["span_id", "trace_id", "ts", "service_name", (F.col("status_code") == "STATUS_CODE_ERROR").alias("failed"), (micros / 1000 + length).alias("end")]
+    once = spans.select(*columns).dropDuplicates(["span_id"])
+    traces = once.groupBy("trace_id").agg(
+        F.min("ts").alias("started_at"),
+        F.max("end").alias("end"),
+        F.count("*").alias("span_count"),
+        F.array_sort(F.collect_set("service_name")).alias("services"),
+        F.count_if("failed").alias("error_count"),
+        F.array_sort(F.collect_set(F.when(F.col("failed"), F.col("service_name")))).alias("failed_services"),
+    )
+    started = F.unix_micros("started_at").cast("decimal(20,0)") / 1000
+    return traces.withColumn("duration_ms", (F.col("end") - started).cast("double")).select(
+        "trace_id", "started_at", "duration_ms", "span_count", "services", "error_count", "failed_services"
+    )
+
+
+def add_late_spans(summaries: DataFrame, spans: DataFrame, late: DataFrame) -> DataFrame:
+    """``trace_summary`` after more spans have arrived: only traces that ``late`` names are computed again, from ``spans`` and ``late``."""
+    touched = late.select("trace_id").distinct()
+    again = spans.unionByName(late).join(touched, "trace_id", "left_semi")
+    return summaries.join(touched, "trace_id", "left_anti").unionByName(trace_summary(again))

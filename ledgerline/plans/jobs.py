@@ -18,14 +18,16 @@ from ledgerline.functions import utc_month
 from ledgerline.models import ClientFactory, stub_client_factory
 from ledgerline.operators import context as ctx
 from ledgerline.operators import generation, ledger, prompts, quality, serving, telemetry
+from ledgerline.operators import alerts
 from ledgerline.operators import dimensions as dims
 from ledgerline.operators import enrich
 from ledgerline.operators import marts
 from ledgerline.operators import staging as stg
-from ledgerline.plans import insight_runs, warehouse
+from ledgerline.plans import insight_runs, published, warehouse
 from ledgerline.plans.martset import MartSet
 from ledgerline.sources import Ledger, insight_log, table_path
 from ledgerline.sources.bulk_load import bulk_load
+from ledgerline.sources.versioned import VersionedTables, new_version
 from ledgerline.sources.workspace import new_work_dir
 from ledgerline.streaming.service_metrics import SERVICE_METRICS_SCHEMA, start_service_metrics
 
@@ -386,6 +388,21 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.warehouse_build(spark, data_dir, new_work_dir(spark, "warehouse"))
 
 
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checks of staging tables, marts and insights, over marts built for it."""
+    src = Ledger(spark, data_dir)
+    paths = warehouse.build_marts(VersionedTables(spark, new_work_dir(spark, "mart-checks")), src, new_version())
+    written = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return warehouse.mart_checks(written, warehouse.staging_tables(src), insights_view(spark, data_dir))
+
+
+def user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the marts, whatever the checks say, and answers from them for every user."""
+    path = new_work_dir(spark, "dashboard")
+    warehouse.warehouse_build(spark, data_dir, path, enforce_checks=False)
+    return published.dashboard(VersionedTables(spark, path))
+
+
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.mart_quality_report(spark, data_dir, new_work_dir(spark, "mart-checks"))
 
@@ -394,6 +411,20 @@ def insights_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return insight_log.insights_view(spark, table_path(data_dir, "insights"))
 
 
+def budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Ledger(spark, data_dir)
+    return alerts.budget_alerts(src.budgets, src.transactions, src.accounts, src.categories)
+
+
+def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telemetry.trace_summary(Ledger(spark, data_dir).spans)
+
+
+def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Ledger(spark, data_dir)
+    return ledger.portfolio_performance(src.holdings, src.accounts)
+
+
 def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Ledger(spark, data_dir)
     return marts.merchant_spend(src.transactions, src.merchants)

@@ -42,6 +42,10 @@ class MartSet:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep(self, part: str, df: DataFrame) -> None:
+        """Use ``df`` as the mart ``part`` from now on, for one that has been written."""
+        self._cache[part] = df
+
     def prepare(self) -> None:
         """Build (and, when materializing, write) the shared pre-aggregate now."""
         self.user_category_months

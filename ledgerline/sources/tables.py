@@ -142,7 +142,8 @@ def check_files(spark: SparkSession, path: str, found: T.StructType, declared: T
         mismatch = next((line for line in str(error).splitlines() if "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in line), None)
         if mismatch is None:
             raise
-        raise SchemaMismatchError(f"{table}: {mismatch.partition('] ')[2]}") from error
+        problems = [*schema_problems(found, declared), mismatch.partition("] ")[2]]
+        raise SchemaMismatchError(f"{table}: {'; '.join(problems)}") from error
     if bad:
         raise SchemaMismatchError(f"{table}: " + "; ".join(f"missing column {r['column']} in {r['n']} files, such as {r['file']}" for r in bad))
 

@@ -5,7 +5,9 @@ current when a row naming it is added to the manifest ``<root>/_manifest``
 (one small dataset per publication).
 Spark commits an append only when its job succeeds, so publishing is atomic:
 readers see either the previous version or the new one, never a half-written
-table, and a table that is not published keeps its previous version.  Nothing
+table, and a table that is not published keeps its previous version.  Tables
+published in one step become current together, and a reader that opens them with
+``read_all`` looks at the manifest once, so it never mixes two steps.  Nothing
 is deleted; old versions stay until an operator expires them.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +53,10 @@ class VersionedTables:
         prefix = f"{self.root}/{layer}" if layer else self.root
         return f"{prefix}/{name}/version={version}"
 
-    def write(self, name: str, df: DataFrame, version: str, layer: str | None = None) -> str:
+    def write(self, name: str, df: DataFrame, version: str, layer: str | None = None, partition_by: Sequence[str] = ()) -> str:
         """Write one version of a table (not yet current); returns its path."""
         path = self.table_path(name, version, layer)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def publish(self, entries: list[tuple[str, str | None, str, str, int]]) -> None:
@@ -67,6 +70,7 @@ class VersionedTables:
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
 
     def manifest(self) -> DataFrame:
+        """All publications so far; the folder has to hold at least one."""
         return (
             self.spark.read.schema(MANIFEST_SCHEMA)
             .option("recursiveFileLookup", "true")
@@ -81,6 +85,15 @@ class VersionedTables:
         )
         return newest.select("table_name", "c.layer", "c.version", "c.path", "c.row_count")
 
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The current versions of several tables, as they were at one moment."""
+        wanted = list(names)
+        paths = {r["table_name"]: r["path"] for r in self.current().where(F.col("table_name").isin(wanted)).collect()}
+        missing = [n for n in wanted if n not in paths]
+        if missing:
+            raise LookupError(f"no published version under {self.root} of {', '.join(missing)}")
+        return {n: self.spark.read.parquet(paths[n]) for n in wanted}
+
     def current_path(self, name: str) -> str | None:
         row = self.current().where(F.col("table_name") == name).select("path").first()
         return None if row is None else row["path"]

@@ -158,7 +158,7 @@ def test_replaced_file_is_checked_again(spark, scratch):
 
 
 def test_warehouse_counts_match_the_marts(spark, sf001, scratch):
-    from ledgerline.plans.warehouse import MARTS, warehouse_build
+    from ledgerline.plans.warehouse import MARTS, upstream, warehouse_build
 
     report = {r["model"]: r for r in warehouse_build(spark, sf001, f"{scratch}/wh").collect()}
     expected = {
@@ -170,5 +170,5 @@ def test_warehouse_counts_match_the_marts(spark, sf001, scratch):
     failing = {r["table_name"] for r in jobs.quality_report(spark, sf001).collect() if not r["passed"]}
     for mart in MARTS:
         assert report[mart.name]["row_count"] == expected[mart.name](spark, sf001).count(), mart.name
-        assert report[mart.name]["published"] == (not set(mart.sources) & failing), mart.name
+        assert report[mart.name]["published"] == (not upstream(mart.name) & failing), mart.name
         assert report[mart.name]["layer"] == ("ai_layer" if mart.name.startswith("mart_") else "marts")
