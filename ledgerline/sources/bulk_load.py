@@ -117,37 +117,35 @@ class LoadedTable:
         return self.checked.where(F.col("_reason").isNotNull()).select(*self.columns, F.col("_reason").alias("reason"))
 
 
-def _flag_keys(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
-    """Left-join a (usually tiny) key set to mark matching rows; Spark broadcasts it when small."""
-    marked = keys.select(*columns).distinct().withColumn(flag, F.lit(True))
-    return rows.join(marked, columns, "left")
+def _bad_keys(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame]) -> DataFrame:
+    """Keys whose rows cannot load, each with one reason: the key is shared by different rows, or a parent is missing.
+
+    Works on keys, a hash of the row and references alone.  References are compared as distinct values first, and only the missing
+    ones (usually few) are looked up in the rows.
+    """
+    keys = rules.key.split(",")
+    order = F.struct(F.lit(0).alias("rank"), F.lit(f"duplicate key {rules.key}").alias("reason"))
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    rows = df.select(*keys, row.alias("_row")).groupBy(*keys).agg(F.min("_row").alias("_low"), F.max("_row").alias("_high"))
+    found = rows.where("_low < _high").select(*keys, order.alias("_bad"))
+    for i, (column, parent, parent_key) in enumerate(rules.references, 1):
+        present = parents[parent].select(F.col(parent_key).alias(column))
+        missing = df.select(column).where(F.col(column).isNotNull()).distinct().join(present, column, "left_anti")
+        order = F.struct(F.lit(i).alias("rank"), F.lit(f"missing {parent} for {column}").alias("reason"))
+        rows = df.select(*dict.fromkeys([*keys, column])).join(missing, column, "left_semi")
+        found = found.unionByName(rows.select(*keys, order.alias("_bad")))
+    return found.groupBy(*keys).agg(F.min("_bad").alias("_bad"))
 
 
 def load_table(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> LoadedTable:
     """Deduplicate, validate and split one table into loaded and quarantined rows.
 
-    Key and reference checks never join the wide rows against a whole parent:
-    the distinct keys are compared first and only the offending keys (usually
-    few) are joined back to flag their rows.
+    Whole rows move at most twice: to drop exact repeats, and to meet the reasons found for their keys (not even that when
+    Spark can send these to all tasks).  Different rows that share a key are all quarantined.
     """
     rules = LOAD_RULES[name]
-    columns = df.columns
-    distinct = df.distinct()
-    keys = rules.key.split(",")
-    # Different rows sharing a key: every one of them is quarantined.
-    shared = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    checked = _flag_keys(distinct, shared, keys, "_shared").withColumn(
-        "_reason",
-        F.coalesce(_row_reason(rules), F.when(F.col("_shared"), F.lit(f"duplicate key {rules.key}"))),
-    )
-    for i, (column, parent, parent_key) in enumerate(rules.references):
-        present = parents[parent].select(F.col(parent_key).alias(column))
-        missing = distinct.select(column).where(F.col(column).isNotNull()).distinct().join(present, column, "left_anti")
-        flag = f"_missing{i}"
-        checked = _flag_keys(checked, missing, [column], flag).withColumn(
-            "_reason", F.coalesce(F.col("_reason"), F.when(F.col(flag), F.lit(f"missing {parent} for {column}")))
-        )
-    return LoadedTable(checked.select(*columns, "_reason"), columns)
+    checked = df.distinct().join(_bad_keys(df, rules, parents), rules.key.split(","), "left")
+    return LoadedTable(checked.select(*df.columns, F.coalesce(_row_reason(rules), F.col("_bad.reason")).alias("_reason")), df.columns)
 
 
 COUNT_SCHEMA = T.StructType(

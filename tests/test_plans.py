@@ -16,6 +16,7 @@ from ledgerline.operators import serving
 from ledgerline.plans import jobs
 from ledgerline.plans.martset import MartSet
 from ledgerline.sources import Ledger
+from ledgerline.sources.bulk_load import load_table
 
 PLANNED = [
     "transactions_enriched", "monthly_spending", "monthly_cashflow", "net_worth_monthly", "budget_variance",
@@ -61,3 +62,17 @@ def test_ranked_windows_are_partitioned_by_user(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", text)
     assert specs and all(s.startswith("user_id") for s in specs)
+
+
+def test_loading_shuffles_whole_rows_at_most_twice(spark, sf0001):
+    src = Ledger(spark, sf0001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            load_table(src.transactions, "transactions", {t: src.table(t) for t in ("accounts", "categories", "merchants")}).checked.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", out.getvalue())
+    assert len(shuffled) > 4
+    assert sum("description" in columns for columns in shuffled) <= 2
