@@ -4,11 +4,17 @@ A passage is a run of ``min_words`` words, wherever it starts and ends in its li
 and line ends between the words do not matter.  Every passage that occurs earlier is cut,
 so longer repeats are cut from their first word to their last.
 
-Comparing all passages would shuffle a row per word, so most are ruled out first.  In
-every stretch of words the one with the smallest hash is an anchor, and the words from
+Comparing all passages would shuffle a row per word, so most are ruled out or settled first.
+In every stretch of words the one with the smallest hash is an anchor, and the words from
 there on are its fingerprint.  The stretch and the fingerprint together are as long as a
-passage, so equal passages have an equal fingerprint at the same place.  Only passages
-around fingerprints that occur more than once are then compared.
+passage, so equal passages have an equal fingerprint at the same place, and text without a
+common fingerprint repeats nothing.
+
+A match is extended from anchor to anchor: where the passages at two neighbouring anchors
+first occur in the same text at the same distance, everything between them does too.  Only
+what is left, the words before, behind and between such matches, is compared word by word.
+That misses nothing, as the first occurrence of a passage is never inside a match with
+earlier text.
 
 Everything is a DataFrame expression.
 """
@@ -21,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.mixing import word_count
-from ledgerline.llm.tables import stored
+from ledgerline.llm.tables import Steps, stored
 
 MIN_WORDS = 50
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -29,7 +35,7 @@ _POSITION = (1 << 32) - 1
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(_BLANKS)), r"[\x20\x09-\x0D]+")
+    return F.array_remove(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), "")
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -43,65 +49,86 @@ def _thirds(min_words: int) -> int:
 
 
 def _fingerprints(min_words: int) -> Column:
-    """Hash and position of the fingerprints of the array ``words``.
+    """Per anchor of the array ``words``: the hash of its fingerprint, that of the whole passage from there, and its position.
 
-    Hashes carry their position in the low half, so that the least of a stretch tells where it is and ties go to the first.
+    An anchor is a pair of words, so that frequent words do not make many.  Hashes carry their position in the low half, so
+    that the least of a stretch tells where it is and ties go to the first.
     """
     steps = _thirds(min_words)
-    stretch = 3**steps
-    gram = ", ".join(f"get(h, p + {k}) - p" for k in range(min_words + 1 - stretch))
+    short = min_words - 3**steps
+    parts = [f"get(h, p + {k}) - p" for k in range(min_words - 1)]
+    print_hash, whole = f"xxhash64({', '.join(parts[:short])})", f"xxhash64(g, {', '.join(parts[short:])})"
+    described = _let("g", print_hash, f"struct(g as hash, if(p <= size(h) - {min_words}, {whole}, null) as passage, p as at)")
     at = f"cast(a & {_POSITION} as int)"
-    grams = f"transform(array_distinct(slice(m{steps}, 1, greatest(size(m{steps}) - {min_words - 1}, 0))), a -> {_let('p', at, f'struct(xxhash64({gram}) as hash, p as at)')})"
+    grams = f"transform(array_distinct(slice(m{steps}, 1, greatest(size(m{steps}) - {min_words - 1}, 0))), a -> {_let('p', at, described)})"
     for n in range(steps, 0, -1):
         width = 3 ** (n - 1)
         least = f"transform(m{n - 1}, (x, i) -> least(x, get(m{n - 1}, i + {width}), get(m{n - 1}, i + {2 * width})))"
         grams = _let(f"m{n}", least, grams)
-    return F.expr(_let("h", "transform(words, (w, i) -> shiftleft(cast(hash(w) as bigint), 32) + i)", _let("m0", "h", grams)))
+    pairs = "transform(words, (w, i) -> shiftleft(cast(hash(w, get(words, i + 1)) as bigint), 32) + i)"
+    return F.expr(_let("h", pairs, _let("m0", "h", grams)))
+
+
+def _goes_on(min_words: int) -> str:
+    """Whether the match at anchor ``i`` goes on from the one before it: the same text at the same distance, and no word between them."""
+    before = "get(anchors, i - 1)"
+    return f"coalesce(a.source = {before}.source and a.shift = {before}.shift and a.at <= {before}.at + {min_words}, false)"
+
+
+def _matched(min_words: int) -> Column:
+    """First words (first, last) of the passages that the array ``anchors`` shows to be repeats."""
+    found = f"transform(anchors, (a, i) -> if(a.source is null, null, struct(if({_goes_on(min_words)}, get(anchors, i - 1).at, a.at) as first, a.at as last)))"
+    return F.expr(f"array_compact({found})")
 
 
-def _passages(min_words: int) -> Column:
-    """Hash and first word of all passages of the array ``words`` that have one of ``anchors`` in their first stretch."""
-    part = math.isqrt(min_words - 1) + 1
-    short = ", ".join(f"get(h, i + {k})" for k in range(part))
-    whole = ", ".join(f"get(g, s + {k})" for k in [*range(0, min_words - part, part), min_words - part])
-    near = f"flatten(transform(anchors, a -> sequence(greatest(a - {3 ** _thirds(min_words) - 1}, 0), a)))"
-    starts = f"filter(array_distinct({near}), s -> s <= size(h) - {min_words})"
-    hashed = f"transform({starts}, s -> struct(xxhash64({whole}) as hash, s as at))"
-    return F.expr(_let("h", "transform(words, w -> xxhash64(w))", _let("g", f"transform(h, (x, i) -> xxhash64({short}))", hashed)))
+def _open_passages(min_words: int) -> Column:
+    """Hash and first word of the passages of the array ``words`` that have one of ``anchors`` in their first stretch and are not matched."""
+    low = f"greatest(a.at - {3 ** _thirds(min_words) - 1}, coalesce(get(anchors, i - 1).at + 1, 0), 0)"
+    high = f"least(if(a.source is null, a.at, a.at - 1), size(words) - {min_words})"
+    near = f"flatten(transform(anchors, (a, i) -> if({_goes_on(min_words)} or {low} > {high}, cast(array() as array<int>), sequence({low}, {high}))))"
+    whole = ", ".join(f"get(h, s + {k})" for k in range(min_words))
+    return F.expr(_let("h", "transform(words, w -> xxhash64(w))", f"transform({near}, s -> struct(xxhash64({whole}) as hash, s as at))"))
 
 
 def _runs(min_words: int) -> Column:
-    """Words (first, last) covered by the passages that start at ``starts``; those that touch are one run."""
-    firsts = f"filter(starts, (s, i) -> i = 0 or starts[greatest(i - 1, 0)] < s - {min_words})"
-    lasts = f"filter(starts, (s, i) -> coalesce(get(starts, i + 1) > s + {min_words}, true))"
-    return F.expr(_let("starts", "array_sort(collect_list(at))", f"zip_with({firsts}, {lasts}, (f, l) -> struct(f as first, l + {min_words - 1} as last))"))
+    """Words (first, last) covered by the passages that start in ``starts``, ranges in order; those that touch are one run."""
+    firsts = f"transform(filter(starts, (s, i) -> i = 0 or starts[greatest(i - 1, 0)].last < s.first - {min_words}), s -> s.first)"
+    lasts = f"transform(filter(starts, (s, i) -> coalesce(get(starts, i + 1).first > s.last + {min_words}, true)), s -> s.last)"
+    return F.expr(_let("starts", "array_sort(collect_list(struct(first, last)))", f"zip_with({firsts}, {lasts}, (f, l) -> struct(f as first, l + {min_words - 1} as last))"))
 
 
-def _first_places(places: DataFrame, purpose: str) -> DataFrame:
+def _first_places(steps: Steps, places: DataFrame, hashed: str, name: str) -> DataFrame:
     """The first place of every hash that has more than one.
 
     Stored, so that a join with it can split the places of a very common hash over tasks.
     """
     place = F.struct("doc", "at")
-    ends = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return stored(ends.where(F.col("first") != F.col("last")).select("hash", "first"), purpose).hint("merge")
+    ends = places.where(F.col(hashed).isNotNull()).groupBy(hashed).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return steps.keep(ends.where(F.col("first") != F.col("last")).select(hashed, "first"), name).hint("merge")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_runs(steps: Steps, docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document with repeated passages: doc (its id and text hash) and runs, the words (first, last) to delete.
 
     Earlier means a smaller id, or a place in the same document that ends before the repeat starts.
     """
     doc = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("doc")
     texts = docs.where(F.length(text) > 0).select(doc, F.col(text).alias("text"))
-    prints = texts.select("doc", _words(F.col("text")).alias("words")).select("doc", F.inline(_fingerprints(min_words)))
-    prints = stored(prints, "fingerprints")
-    anchors = prints.join(_first_places(prints, "common-fingerprints"), "hash", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("anchors"))
-    near = texts.join(anchors.hint("merge"), "doc").select("doc", "anchors", _words(F.col("text")).alias("words"))
-    passages = stored(near.select("doc", F.inline(_passages(min_words))), "passages")
-    repeats = passages.join(_first_places(passages, "common-passages"), "hash")
     later = (F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words)
-    return repeats.where(later).select("doc", "at").distinct().groupBy("doc").agg(_runs(min_words).alias("runs"))
+
+    prints = steps.keep(texts.select("doc", _words(F.col("text")).alias("words")).select("doc", F.inline(_fingerprints(min_words))), "fingerprints")
+    common = steps.keep(prints.groupBy("hash").count().where("count > 1").select("hash"), "common-fingerprints").hint("merge")
+    first = _first_places(steps, prints, "passage", "matched-passages")
+    sources = prints.join(common, "hash", "left_semi").join(first, "passage", "left")
+    anchor = F.struct("at", F.when(later, F.col("first.doc")).alias("source"), F.when(later, F.col("at") - F.col("first.at")).alias("shift"))
+    anchors = steps.keep(sources.groupBy("doc").agg(F.array_sort(F.collect_set(anchor)).alias("anchors")), "anchors")
+    steps.drop("fingerprints", "common-fingerprints", "matched-passages")
+
+    near = texts.join(anchors.hint("merge"), "doc").select("doc", "anchors", _words(F.col("text")).alias("words"))
+    passages = steps.keep(near.select("doc", F.inline(_open_passages(min_words))), "passages")
+    repeats = passages.join(_first_places(steps, passages, "hash", "common-passages"), "hash").where(later)
+    starts = repeats.select("doc", F.col("at").alias("first"), F.col("at").alias("last")).distinct()
+    return starts.unionByName(anchors.select("doc", F.inline(_matched(min_words)))).groupBy("doc").agg(_runs(min_words).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,7 +138,9 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
     up with an empty text.  All other texts come back unchanged, null and empty ones included.  Rows that repeat both id
     and text count as one document and get the same result.
     """
-    runs = stored(repeated_runs(docs, min_words, key, text), "repeats")
+    steps = Steps(docs.sparkSession)
+    runs = stored(repeated_runs(steps, docs, min_words, key, text), "repeats")
+    steps.drop("anchors", "passages", "common-passages")
     runs = runs.select(F.col("doc.id").alias("_id"), F.col("doc.text_hash").alias("_hash"), F.col("runs").alias("_runs"))
     runs = runs.hint("merge")  # they grow with the corpus, so the join takes one way at every size
     joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")

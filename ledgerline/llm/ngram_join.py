@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.tables import stored
+from ledgerline.llm.tables import Steps, stored
 from ledgerline.llm.words import hashed_words, mix
 
 _SKETCH = 16
@@ -142,12 +142,12 @@ def _may_match(percent: int, a: str, b: str) -> Column:
     return F.expr(f"({100 + percent}) * ({bits}) <= {100 - percent} * ({a}.size + {b}.size)")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(steps: Steps, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar, compared on their full sets.
 
     Only sets that are in a pair move between tasks; a short list of pairs is sent to all tasks to find them.
     """
-    pairs = stored(pairs, "candidate-pairs")
+    pairs = steps.keep(pairs, "candidate-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sets = sets.join(F.broadcast(named) if pairs.count() <= _MOST_SENT else named, "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
@@ -166,45 +166,45 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), key: str =
     docs = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
     key_type = docs.schema["_key"].dataType.simpleString()
     described = stored(docs.mapInArrow(lambda b: _described(rule, "_key", b), f"_key {key_type}, n_shingles bigint, set_id bigint"), "shingle-sets")
+    steps = Steps(docs.sparkSession)
     limits = band_limits(int(described.agg(F.max("n_shingles")).first()[0] or 1))
 
-    signed = docs.select("text").mapInArrow(lambda b: _signed(rule, limits, b), "key bigint, set_id bigint")
+    # Dealt by key once; finding the keys that several sets have and picking their rows both read that.
+    signed = docs.select("text").mapInArrow(lambda b: _signed(rule, limits, b), "key bigint, set_id bigint").repartition("key")
     shared = signed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    members = stored(signed.join(shared, "key").distinct(), "shared-signatures")
+    members = steps.keep(signed.join(shared, "key", "left_semi").distinct(), "open-signatures")
 
-    wanted = members.select("set_id").distinct()
-    first = described.join(wanted, "set_id").groupBy("set_id").agg(F.min("_key").alias("_key"))
+    groups = steps.keep(members.select("set_id").distinct().withColumn("component", F.col("set_id")), "similar-groups")
+    first = described.join(groups, "set_id", "left_semi").groupBy("set_id").agg(F.min("_key").alias("_key"))
     texts = docs.join(first, "_key", "left_semi")
-    sets = stored(
+    sets = steps.keep(
         texts.select("text").mapInArrow(lambda b: _listed(rule, b), "set_id bigint, elements array<bigint>, sketch array<bigint>").dropDuplicates(["set_id"]),
         "shingle-lists",
     )
     brief = sets.select("set_id", F.struct(F.size("elements").alias("size"), "sketch").alias("s"))
     links = None
-    groups = members.select("set_id").distinct().withColumn("component", F.col("set_id"))
     for turn in range(_STAR_ROUNDS + 1):
-        placed = members.join(groups, "set_id")
+        placed = members.select("key", "set_id").join(groups, "set_id")
         open_keys = placed.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("hub")
         ).where("low < high").select("key", "hub")
+        members = steps.keep(placed.join(open_keys, "key"), "open-signatures")
+        if members.isEmpty():
+            break
         if turn < _STAR_ROUNDS:
-            pairs = placed.join(open_keys, "key").where("set_id <> hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+            pairs = members.where("set_id <> hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
             pairs = pairs.join(brief.select(F.col("set_id").alias("a"), F.col("s").alias("x")), "a").join(brief.select(F.col("set_id").alias("b"), F.col("s").alias("y")), "b")
             pairs = pairs.where(_may_match(rule.percent, "x", "y")).select("a", "b")
         else:
-            rest = stored(placed.join(open_keys.select("key"), "key").join(brief, "set_id"), "open-signatures")
+            rest = members.join(brief, "set_id")
             x = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
             y = rest.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
             pairs = x.join(y, "key").where((F.col("ca") < F.col("cb")) & _may_match(rule.percent, "x", "y")).select("a", "b").distinct()
-        found = _verified(pairs, sets, rule.percent)
-        links = stored(found if links is None else links.unionByName(found), "similar-pairs")
-        linked = components(links)
-        groups = stored(
-            members.select("set_id").distinct().join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-                "set_id", F.coalesce("component", "set_id").alias("component")
-            ),
-            "similar-groups",
-        )
+        found = _verified(steps, pairs, sets, rule.percent)
+        links = steps.keep(found if links is None else links.unionByName(found), "similar-pairs")
+        linked = components(links).withColumnRenamed("node", "set_id").withColumnRenamed("component", "_linked")
+        groups = steps.keep(groups.join(linked, "set_id", "left").select("set_id", F.coalesce("_linked", "set_id").alias("component")), "similar-groups")
+    steps.drop("open-signatures", "shingle-lists", "candidate-pairs", "similar-pairs")
     placed = described.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("_key").alias("_least"))
     result = placed.join(smallest, "component", "left")

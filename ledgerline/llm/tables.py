@@ -36,6 +36,33 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Intermediate tables of a job that takes several steps.
+
+    A table kept under a name replaces the one before: when it is written, the folder of its predecessor is deleted.  So a
+    job of many rounds needs the space of one, and a lost executor still finds what the running step reads.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_work_dir(self.spark, name)
+        with _shuffles_removed(self.spark):
+            df.write.parquet(path)
+        self.drop(name)
+        self._paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Deletes tables that nothing will read any more."""
+        for name in names:
+            if path := self._paths.pop(name, None):
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def join_common(rows: DataFrame, values: DataFrame, key: str, count: str) -> DataFrame:
     """``rows`` joined to the one row of ``values`` that has their ``key``, however many rows share a key.
 
