@@ -16,57 +16,72 @@ what is left, the words before, behind and between such matches, is compared wor
 That misses nothing, as the first occurrence of a passage is never inside a match with
 earlier text.
 
-Everything is a DataFrame expression.
+Words are hashed and texts cut over Arrow columns, many texts at a time; matches are found by Spark's joins and groups.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.llm.mixing import word_count
 from ledgerline.llm.tables import Steps, stored
+from ledgerline.llm.words import hashed_words, word_starts
 
 MIN_WORDS = 50
-_BLANKS = " \t\n\x0b\x0c\r"
-_POSITION = (1 << 32) - 1
-
-
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), "")
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _thirds(min_words: int) -> int:
-    """How often a stretch of up to 0.6 passages can be cut in three."""
-    return max(0, int(math.log(max(1.0, 0.6 * min_words), 3)))
-
-
-def _fingerprints(min_words: int) -> Column:
-    """Per anchor of the array ``words``: the hash of its fingerprint, that of the whole passage from there, and its position.
-
-    An anchor is a pair of words, so that frequent words do not make many.  Hashes carry their position in the low half, so
-    that the least of a stretch tells where it is and ties go to the first.
-    """
-    steps = _thirds(min_words)
-    short = min_words - 3**steps
-    parts = [f"get(h, p + {k}) - p" for k in range(min_words - 1)]
-    print_hash, whole = f"xxhash64({', '.join(parts[:short])})", f"xxhash64(g, {', '.join(parts[short:])})"
-    described = _let("g", print_hash, f"struct(g as hash, if(p <= size(h) - {min_words}, {whole}, null) as passage, p as at)")
-    at = f"cast(a & {_POSITION} as int)"
-    grams = f"transform(array_distinct(slice(m{steps}, 1, greatest(size(m{steps}) - {min_words - 1}, 0))), a -> {_let('p', at, described)})"
-    for n in range(steps, 0, -1):
-        width = 3 ** (n - 1)
-        least = f"transform(m{n - 1}, (x, i) -> least(x, get(m{n - 1}, i + {width}), get(m{n - 1}, i + {2 * width})))"
-        grams = _let(f"m{n}", least, grams)
-    pairs = "transform(words, (w, i) -> shiftleft(cast(hash(w, get(words, i + 1)) as bigint), 32) + i)"
-    return F.expr(_let("h", pairs, _let("m0", "h", grams)))
+_PLACE_BITS = 30
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:]) if len(values) > step else values[:0]
+        done += step
+    return values
+
+
+def _anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per anchor of a text: the hash of its fingerprint, that of the whole passage from there if the text has one, and its position."""
+    short = min_words // 2
+    for batch in batches:
+        for words in hashed_words(batch.column("text")):
+            prints, _ = words.grams(short)
+            passages, whole = words.grams(min_words)
+            # The place in the low bits tells where the least hash is, and lets ties go to the first.
+            placed = prints >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | np.arange(len(prints), dtype=np.uint64)
+            least = _least(placed, min_words - short + 1)
+            at = np.unique(least[whole[: len(least)]] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+            doc = np.searchsorted(words.first, at, "right") - 1
+            rows = pa.array(doc + words.lo)
+            columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(prints[at].view(np.int64))]
+            columns += [pa.array(passages[at].view(np.int64), mask=~whole[at]), pa.array((at - words.first[doc]).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "hash", "passage", "at"])
+
+
+def _open_passages(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of the passages that start in the ranges ``open`` (first and last word) of a text."""
+    for batch in batches:
+        ranges = batch.column("open")
+        bounds, lows, highs = ranges.offsets.to_numpy(), *(ranges.values.field(n).to_numpy() for n in ("first", "last"))
+        for words in hashed_words(batch.column("text")):
+            passages, whole = words.grams(min_words)
+            own = slice(bounds[words.lo], bounds[words.hi])
+            doc = np.repeat(np.arange(words.hi - words.lo), np.diff(bounds[words.lo : words.hi + 1]))
+            sizes = highs[own] - lows[own] + 1
+            doc, start = np.repeat(doc, sizes), np.repeat(lows[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            inside = start < np.diff(words.first)[doc]
+            doc, start = doc[inside], start[inside]
+            at = words.first[doc] + start
+            doc, start, at = doc[whole[at]], start[whole[at]], at[whole[at]]
+            rows = pa.array(doc + words.lo)
+            columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(passages[at].view(np.int64)), pa.array(start.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "hash", "at"])
 
 
 def _goes_on(min_words: int) -> str:
@@ -81,20 +96,20 @@ def _matched(min_words: int) -> Column:
     return F.expr(f"array_compact({found})")
 
 
-def _open_passages(min_words: int) -> Column:
-    """Hash and first word of the passages of the array ``words`` that have one of ``anchors`` in their first stretch and are not matched."""
-    low = f"greatest(a.at - {3 ** _thirds(min_words) - 1}, coalesce(get(anchors, i - 1).at + 1, 0), 0)"
-    high = f"least(if(a.source is null, a.at, a.at - 1), size(words) - {min_words})"
-    near = f"flatten(transform(anchors, (a, i) -> if({_goes_on(min_words)} or {low} > {high}, cast(array() as array<int>), sequence({low}, {high}))))"
-    whole = ", ".join(f"get(h, s + {k})" for k in range(min_words))
-    return F.expr(_let("h", "transform(words, w -> xxhash64(w))", f"transform({near}, s -> struct(xxhash64({whole}) as hash, s as at))"))
+def _unmatched(min_words: int) -> Column:
+    """First words (first, last) of the passages that have one of ``anchors`` in their first stretch and are not matched."""
+    low = f"greatest(a.at - {min_words - min_words // 2}, coalesce(get(anchors, i - 1).at + 1, 0), 0)"
+    high = "if(a.source is null, a.at, a.at - 1)"
+    ranges = f"transform(anchors, (a, i) -> if({_goes_on(min_words)}, null, struct({low} as first, {high} as last)))"
+    return F.expr(f"filter({ranges}, r -> r.first <= r.last)")
 
 
 def _runs(min_words: int) -> Column:
     """Words (first, last) covered by the passages that start in ``starts``, ranges in order; those that touch are one run."""
     firsts = f"transform(filter(starts, (s, i) -> i = 0 or starts[greatest(i - 1, 0)].last < s.first - {min_words}), s -> s.first)"
     lasts = f"transform(filter(starts, (s, i) -> coalesce(get(starts, i + 1).first > s.last + {min_words}, true)), s -> s.last)"
-    return F.expr(_let("starts", "array_sort(collect_list(struct(first, last)))", f"zip_with({firsts}, {lasts}, (f, l) -> struct(f as first, l + {min_words - 1} as last))"))
+    starts = "array_sort(collect_list(struct(first, last)))"
+    return F.expr(f"transform(array({starts}), starts -> zip_with({firsts}, {lasts}, (f, l) -> struct(f as first, l + {min_words - 1} as last)))[0]")
 
 
 def _first_places(steps: Steps, places: DataFrame, hashed: str, name: str) -> DataFrame:
@@ -112,11 +127,12 @@ def repeated_runs(steps: Steps, docs: DataFrame, min_words: int = MIN_WORDS, key
 
     Earlier means a smaller id, or a place in the same document that ends before the repeat starts.
     """
-    doc = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("doc")
-    texts = docs.where(F.length(text) > 0).select(doc, F.col(text).alias("text"))
+    texts = docs.where(F.length(text) > 0).select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    doc, kind = F.struct("id", "text_hash").alias("doc"), texts.schema["id"].dataType.simpleString()
     later = (F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words)
 
-    prints = steps.keep(texts.select("doc", _words(F.col("text")).alias("words")).select("doc", F.inline(_fingerprints(min_words))), "fingerprints")
+    found = texts.mapInArrow(lambda b: _anchors(min_words, b), f"id {kind}, text_hash bigint, hash bigint, passage bigint, at int")
+    prints = steps.keep(found.select(doc, "hash", "passage", "at"), "fingerprints")
     common = steps.keep(prints.groupBy("hash").count().where("count > 1").select("hash"), "common-fingerprints").hint("merge")
     first = _first_places(steps, prints, "passage", "matched-passages")
     sources = prints.join(common, "hash", "left_semi").join(first, "passage", "left")
@@ -124,13 +140,35 @@ def repeated_runs(steps: Steps, docs: DataFrame, min_words: int = MIN_WORDS, key
     anchors = steps.keep(sources.groupBy("doc").agg(F.array_sort(F.collect_set(anchor)).alias("anchors")), "anchors")
     steps.drop("fingerprints", "common-fingerprints", "matched-passages")
 
-    near = texts.join(anchors.hint("merge"), "doc").select("doc", "anchors", _words(F.col("text")).alias("words"))
-    passages = steps.keep(near.select("doc", F.inline(_open_passages(min_words))), "passages")
+    ranges = anchors.select("doc.id", "doc.text_hash", _unmatched(min_words).alias("open")).where(F.size("open") > 0)
+    near = texts.join(ranges.hint("merge"), ["id", "text_hash"])
+    found = near.mapInArrow(lambda b: _open_passages(min_words, b), f"id {kind}, text_hash bigint, hash bigint, at int")
+    passages = steps.keep(found.select(doc, "hash", "at"), "passages")
     repeats = passages.join(_first_places(steps, passages, "hash", "common-passages"), "hash").where(later)
     starts = repeats.select("doc", F.col("at").alias("first"), F.col("at").alias("last")).distinct()
     return starts.unionByName(anchors.select("doc", F.inline(_matched(min_words)))).groupBy("doc").agg(_runs(min_words).alias("runs"))
 
 
+def _without(text: str, runs: list[dict]) -> tuple[str, int]:
+    """The text without its words in ``runs`` and the blanks behind them, and the number of these words."""
+    data = text.encode()
+    bounds = [0, *word_starts(data)[1:].tolist(), len(data)]
+    ends = [0, *(bounds[r["last"] + 1] for r in runs)]
+    kept = [data[a:b] for a, b in zip(ends, [*(bounds[r["first"]] for r in runs), len(data)], strict=True)]
+    return b"".join(kept).decode(), sum(r["last"] - r["first"] + 1 for r in runs)
+
+
+def _cut(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, removed = batch.column(text).to_pylist(), np.zeros(batch.num_rows, np.int64)
+        for i, runs in enumerate(batch.column("_runs").to_pylist()):
+            if runs:
+                texts[i], removed[i] = _without(texts[i], runs)
+        names = [n for n in batch.schema.names if n not in ("_runs", "removed_words")]
+        columns = [pa.array(texts, pa.string()) if n == text else batch.column(n) for n in names]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_words"])
+
+
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the new column removed_words (long).
 
@@ -144,11 +182,6 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
     runs = runs.select(F.col("doc.id").alias("_id"), F.col("doc.text_hash").alias("_hash"), F.col("runs").alias("_runs"))
     runs = runs.hint("merge")  # they grow with the corpus, so the join takes one way at every size
     joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    pieces = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the blanks after them
-    blank_start = F.ascii(text).isin(*map(ord, _BLANKS)).cast("int")  # such blanks are a piece, and go with the first word
-    kept = F.filter(pieces, lambda p, i: ~F.exists("_runs", lambda r: F.greatest(i - blank_start, F.lit(0)).between(r["first"], r["last"])))
-    cleaned = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))
-    removed = F.when(F.col("_runs").isNull(), F.lit(0)).otherwise(word_count(F.col(text)) - word_count(cleaned)).cast("long")
-    others = [F.col(c) for c in docs.columns if c not in (text, "removed_words")]
-    result = joined.select(*others, cleaned.alias(text), removed.alias("removed_words"))
-    return result.select(*(c for c in docs.columns if c != "removed_words"), "removed_words")
+    kept = [f for f in docs.schema if f.name != "removed_words"]
+    schema = T.StructType([*kept, T.StructField("removed_words", T.LongType())])
+    return joined.select(*(f.name for f in kept), "_runs").mapInArrow(lambda b: _cut(text, b), schema)

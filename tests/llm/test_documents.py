@@ -148,11 +148,6 @@ def test_words_between_tabs_count_towards_a_passage(spark):
     assert {r.doc_id: (r.text, r.removed_words) for r in line_dedup.without_repeats(docs).collect()} == {1: (table, 0), 2: ("Copied:\n", 60)}
 
 
-def test_line_dedup_uses_dataframe_functions_only(spark, odd, capsys):
-    line_dedup.without_repeats(documents(spark, odd)).explain("formatted")
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-
-
 OPERATORS = {
     "groups": lambda d: ngram_join.similar_groups(d),
     "rules": lambda d: quality_rules.judge(d, "source", "doc_id"),
