@@ -3,12 +3,13 @@
 All phrases of a corpus are too many to count, but a phrase can only be frequent if the phrases one word shorter inside it
 are.  A sample of the documents proposes frequent phrases first.  One pass over the whole corpus then counts every phrase
 whose two shorter parts were proposed: those proposed and those just beyond them, their negative border.  Frequent phrases
-found beyond the proposals may have longer frequent phrases behind them, so they are added and another pass counts what only
-they allow, until nothing is added.  The sample decides how many passes are needed, never which phrases are found.
+found beyond the proposals may have longer frequent phrases behind them.  If there are any, a further pass counts what only
+they allow; it follows each phrase that it counts for the first time to the longer ones, so nothing is open after it.  The
+sample decides how much is counted, never which phrases are found.
 
 The passes count 64-bit hashes and know the proposals as a bit table of fixed size, so what is sent to the tasks does not
-grow with the corpus; a phrase that meets another one's bit is only counted without need.  A last pass reads the frequent
-phrases from the texts and counts them again as texts.
+grow with the corpus; a phrase that meets another one's bit is only counted without need.  A last pass reads the texts of
+the frequent phrases.  Two phrases of a corpus share a hash with a chance of about 2**-64.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from ledgerline.llm.tables import stored
 from ledgerline.llm.words import hash_bytes, mix, text_bytes
 
 _CHUNK_BYTES = 4 << 20
-_TABLE_BITS = 1 << 27
+_TABLE_BITS = 1 << 26
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\v\f\r"]] = True
 _BLANKS = _BREAKS.copy()
@@ -67,8 +68,8 @@ class _Chunk:
             yield n, ids, inside
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, _Chunk]]:
-    """The batch's texts, a few megabytes at a time, hashed together with their language."""
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, _Chunk]]:
+    """The batch's texts, a few megabytes at a time, hashed together with their language, and the place of the first one."""
     at, data = text_bytes(batch.column("text"))
     langs = batch.column("lang").dictionary_encode()
     salts = np.array([int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in langs.dictionary.to_pylist()], np.uint64)
@@ -79,7 +80,7 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, _Chunk]]:
         hashes, begin = hash_bytes(own, bounds, True, _BLANKS)
         doc = np.searchsorted(bounds, begin, "right") - 1
         piece = np.cumsum(_BREAKS[own], dtype=np.int64)[begin] + doc
-        yield lo, hi, _Chunk(own, begin, hashes + salt[lo:hi][doc], piece, doc)
+        yield lo, _Chunk(own, begin, hashes + salt[lo:hi][doc], piece, doc)
         lo = hi
 
 
@@ -88,23 +89,24 @@ def _has(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _allowed(chunk: _Chunk, longest: int, table: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length the phrase hashes, and which phrases have only proposed phrases one word shorter inside them."""
-    known = None
-    for n, ids, inside in chunk.ids(longest):
-        allowed = inside if known is None else inside & known[:-1] & known[1:] if len(ids) else inside
-        yield n, ids, allowed
-        if table is not None:
-            known = allowed & _has(table, ids)
-
-
 def _counted(longest: int, before, now, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, words, n): how often each phrase occurs that ``now`` allows and ``before`` did not; both hold a table or None."""
+    """(id, words, n): how often each phrase occurs whose two parts are in the table ``now``, if there is one.
+
+    With a table ``before``, only phrases it did not allow are counted, and these allow longer ones in turn.
+    """
     for batch in batches:
-        for _, _, chunk in _chunks(batch):
-            earlier = None if before is None else [allowed for _, _, allowed in _allowed(chunk, longest, before.value)]
-            for n, ids, allowed in _allowed(chunk, longest, None if now is None else now.value):
-                fresh = allowed if earlier is None else allowed & ~earlier[n - 1]
+        for _, chunk in _chunks(batch):
+            open_before = open_now = None
+            for n, ids, inside in chunk.ids(longest):
+                allowed = inside if open_now is None else inside & open_now[:-1] & open_now[1:]
+                fresh = allowed
+                if before is not None:
+                    earlier = inside if open_before is None else inside & open_before[:-1] & open_before[1:]
+                    fresh = allowed & ~earlier
+                    open_before = earlier & _has(before.value, ids)
+                    open_now = allowed & (_has(now.value, ids) | fresh)
+                elif now is not None:
+                    open_now = allowed & _has(now.value, ids)
                 found, counts = np.unique(ids[fresh], return_counts=True)
                 if len(found):
                     columns = [pa.array(found.view(np.int64)), pa.array(np.full(len(found), n, np.int32)), pa.array(counts)]
@@ -112,21 +114,24 @@ def _counted(longest: int, before, now, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _named(longest: int, table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, phrase, words, n) of the phrases in the table, and the number of words under a null phrase."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
+    """(id, lang, phrase, n): each phrase in the table once a task, and the number of words of a text without a phrase."""
+    schema = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+    seen = [np.zeros(0, np.uint64)] * (longest + 1)
     for batch in batches:
-        for lo, _, chunk in _chunks(batch):
+        for lo, chunk in _chunks(batch):
             langs, text = batch.column("lang"), chunk.data.tobytes().translate(_LOWER)
             ends = np.append(chunk.begin[1:], len(text))
             docs, sizes = np.unique(chunk.doc, return_counts=True)
-            rows = [(langs[lo + int(d)].as_py(), None, 0, int(n)) for d, n in zip(docs, sizes, strict=True)]
+            rows = [(None, langs[lo + d].as_py(), None, n) for d, n in zip(docs.tolist(), sizes.tolist(), strict=True)]
             for n, ids, inside in chunk.ids(longest):
                 at = np.flatnonzero(inside)
                 at = at[_has(table.value, ids[at])]
-                _, first, counts = np.unique(ids[at], return_index=True, return_counts=True)
-                for i, count in zip(at[first].tolist(), counts.tolist(), strict=True):
-                    phrase = b" ".join(text[chunk.begin[i] : ends[i + n - 1]].rstrip(b" \t\n\v\f\r.,;:!?").split())
-                    rows.append((langs[lo + int(chunk.doc[i])].as_py(), phrase.decode(), n, count))
+                found, first = np.unique(ids[at], return_index=True)
+                new = ~np.isin(found, seen[n], assume_unique=True)
+                seen[n] = np.concatenate([seen[n], found[new]])
+                for i, key in zip(at[first[new]].tolist(), found[new].view(np.int64).tolist(), strict=True):
+                    words = text[chunk.begin[i] : ends[i + n - 1]].rstrip(b" \t\n\v\f\r.,;:!?").split()
+                    rows.append((key, langs[lo + int(chunk.doc[i])].as_py(), b" ".join(words).decode(), None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
@@ -151,23 +156,20 @@ def phrase_counts(docs: DataFrame, rule: PhraseRule = PhraseRule(), text: str =
 
     def count(rows: DataFrame, before, now, least: int, purpose: str) -> DataFrame:
         found = rows.mapInArrow(lambda b: _counted(rule.longest, before, now, b), "id bigint, words int, n bigint")
-        return stored(found.groupBy("id", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("id", "words"), purpose)
+        return stored(found.groupBy("id", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least), purpose)
 
     parts = F.col("words") < rule.longest
-    sampled = count(docs.sample(rule.sample, seed=1), None, None, rule.sample_count, "proposed-phrases")
-    before, table, frequent = None, _bits(sampled.where(parts)), np.zeros(_TABLE_BITS // 64, np.uint64)
-    while True:
-        now = context.broadcast(table)
-        found = count(docs, before, now, rule.min_count, "frequent-phrases")
-        frequent |= _bits(found)
-        proposed = table | _bits(found.where(parts))
-        if (proposed == table).all():
-            break
-        before, table = now, proposed
-    known = context.broadcast(frequent)
-    named = docs.mapInArrow(lambda b: _named(rule.longest, known, b), "lang string, phrase string, words int, n bigint")
-    counts = named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return stored(counts.where(F.col("phrase").isNull() | (F.col("n") >= rule.min_count)), "phrase-counts")
+    proposed = _bits(count(docs.sample(rule.sample, seed=1), None, None, rule.sample_count, "proposed-phrases").where(parts))
+    first = context.broadcast(proposed)
+    frequent = count(docs, None, first, rule.min_count, "frequent-phrases")
+    both = proposed | _bits(frequent.where(parts))
+    if (both != proposed).any():
+        frequent = frequent.unionByName(count(docs, first, context.broadcast(both), rule.min_count, "phrases-beyond"))
+    known = context.broadcast(_bits(frequent))
+    named = stored(docs.mapInArrow(lambda b: _named(rule.longest, known, b), "id bigint, lang string, phrase string, n bigint"), "phrase-texts")
+    texts = named.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct("lang", "phrase")).alias("text"))
+    totals = named.where(F.col("id").isNull()).groupBy("lang").agg(F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("words"), F.sum("n").alias("n"))
+    return stored(frequent.join(texts, "id").select("text.lang", "text.phrase", "words", "n").unionByName(totals), "phrase-counts")
 
 
 def _joined(words: Column, start: Column | int, length: Column | int) -> Column:
