@@ -11,7 +11,6 @@ knows will do.  The sink puts a separator behind each row; here that is an empty
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from io import BufferedReader, BytesIO
@@ -31,11 +30,10 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 @dataclass(frozen=True)
 class ArchiveRule:
-    """Payloads of ``min_revisit`` bytes or more are stored once.  Files hold about ``file_bytes`` of payload, less where
-    cores would have no work.  Dictionaries of ``dictionary_bytes`` are trained on the first ``training_bytes`` of a file."""
+    """Payloads of ``min_revisit`` bytes or more are stored once.  Dictionaries of ``dictionary_bytes`` are trained on the
+    first ``training_bytes`` of a file."""
 
     min_revisit: int = 100
-    file_bytes: int = 1 << 28
     dictionary_bytes: int = 112_640
     training_bytes: int = 1 << 23
     level: int = 6
@@ -112,7 +110,7 @@ def _first_copies(pages: DataFrame, rule: ArchiveRule) -> DataFrame:
 def write_archives(
     pages: DataFrame, path: str, rule: ArchiveRule = ArchiveRule(), key: str = "page_id", url: str = "url", html: str = "html", date: dt.datetime | None = None
 ) -> None:
-    """Writes ``pages`` to WARC files in the new folder ``path``, a record for each row.
+    """Writes ``pages`` to WARC files in the new folder ``path``, a file for each task and a record for each row.
 
     Of pages with equal content the one of smallest ``key`` is a response and the others revisit it; short ones are all
     responses, and so are rows that repeat the whole of it.  A null ``html`` is an empty page, a null ``url`` is left out, and
@@ -124,10 +122,7 @@ def write_archives(
     pages = pages.select(
         F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), F.sha2(content, 256).alias("digest"), F.octet_length(content).alias("bytes")
     )
-    total = pages.agg(F.sum(F.col("bytes").cast("long"))).first()[0] or 0
-    files = max(pages.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rule.file_bytes))
-    copies = _first_copies(pages, rule).repartition(files, "id", "digest")
-    placed = pages.drop("bytes").repartition(files, "id", "digest").join(copies, ["id", "digest"], "left")
+    placed = pages.drop("bytes").join(_first_copies(pages, rule), ["id", "digest"], "left")
     rows = placed.select(F.col("id").cast("string").alias("key"), "url", "html", "digest", F.col("refers_to").cast("string").alias("refers_to"))
     frames = rows.mapInArrow(lambda b: _frames(rule, stamp, b), "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", _EMPTY_FRAME).text(path)
