@@ -27,13 +27,14 @@ MIN_PAGES = 8
 MIN_IMPORTANCE = 0.6
 MIN_IN_ARTICLE = 0.3
 _ASIDE_TAGS = frozenset(
-    "head script style noscript template iframe object svg canvas nav footer aside form button select textarea input dialog menu".split()
+    "head title script style noscript template iframe object svg canvas nav footer aside form button select textarea input dialog menu".split()
 )
+_HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 _MAIN_TAGS = frozenset(("article", "main"))
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav navbar "
     "navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe "
-    "comment-list comments-area cookie-banner cookie-consent cookie-notice main-navigation related-posts site-footer site-header widget-area".split()
+    "comment-list comments-area cookie-banner cookie-consent cookie-notice main-navigation related-posts site-footer site-header widget-area comment-thread promo-box".split()
 )
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -67,6 +68,8 @@ class _Blocks(HTMLParser):
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] == "head" and tag not in _HEAD_TAGS:
+            self.open.pop()  # its end tag may be left out
         if tag in _ENDS_PARAGRAPH:
             self.flush()
             self._close("p", within=_BLOCK_TAGS - {"p"})
@@ -88,6 +91,8 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in _ASIDE_TAGS and self.open and self.open[-1][0] == tag:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:

@@ -79,3 +79,14 @@ def test_nearest_equals_brute_force_with_ties_and_unusable_vectors(spark):
 def test_search_and_packs_of_empty_tables(spark):
     assert search.top_of_every(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert chat.read_back(chat.pack(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0
+
+
+def test_text_survives_tags_that_are_left_open_or_closed_at_once():
+    # Made-up pages.
+    pages = {
+        "<html><head><meta charset=utf-8><title>T</title><body><article><p>Kept.</p></article>": ["Kept."],
+        "<article><p>One.</p><svg viewBox='0 0 1 1' /><p>Two.</p><iframe src='x' /><p>Three.</p></article>": ["One.", "Two.", "Three."],
+        "<title>Left out</title><article><p>Kept.</p></article>": ["Kept."],
+        "<article><p>Kept.</p></article><div class='comment-thread'><p>No.</p></div><div class='promo-box'>No.</div>": ["Kept."],
+    }
+    assert {html: [b["text"] for b in page_text.page_blocks(html)] for html in pages} == pages
