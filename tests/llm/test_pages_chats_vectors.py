@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from ledgerline.llm import chat, page_text, search
 
@@ -38,6 +39,31 @@ def test_notices_that_repeat_in_the_articles_of_a_site_are_removed(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(12)}
 
 
+@pytest.mark.parametrize("count", [5, 12])
+def test_headings_that_articles_of_a_site_share_stay(spark, count):
+    page = "<article><h1>Title {0}</h1><p>Story {0}</p><div class=part><h2>Conclusion</h2></div><p>End {0}</p></article>"
+    page += "<div><h2>Sources</h2><p>Book {0}</p></div>"
+    pages = [(i, "http://site.example/x", page.format(i)) for i in range(count)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\nStory {i}\nConclusion\nEnd {i}\nSources\nBook {i}" for i in range(count)}
+
+
+def test_a_branch_whose_layout_differs_is_important(spark):
+    """The same words in ever new layouts are no fixed notice."""
+    pages = [(i, "http://site.example/x", f"<article><p>Story {i}</p><div class=verse><p class=s{i}>Refrain</p></div></article>") for i in range(12)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}\nRefrain" for i in range(12)}
+
+
+def test_repeated_long_and_missing_pages_with_clashing_columns(spark):
+    long = " ".join(f"word{i}" for i in range(60_000))
+    rows = [(1, "http://a.example", "<p>One"), (1, "http://a.example", "<p>One"), (2, "http://a.example", f"<p>{long}"), (None, None, None)]
+    pages = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id long, url string, html string, text string, host string")
+    found = page_text.main_text(pages)
+    assert sorted(((r.page_id or 0, r.text, r.n_chars) for r in found.collect())) == [(0, "", 0), (1, "One", 3), (1, "One", 3), (2, long, len(long))]
+    assert page_text.main_text(pages.where("page_id < 0")).count() == 0
+
+
 def test_copies_of_a_page_do_not_make_its_style_unimportant(spark):
     pages = [(i, "http://site.example/x", f"<div><p>Story {max(i, 20)}</p></div>") for i in range(40)]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
