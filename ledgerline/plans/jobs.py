@@ -18,7 +18,7 @@ from ledgerline.functions import utc_month
 from ledgerline.models import ClientFactory, stub_client_factory
 from ledgerline.operators import context as ctx
 from ledgerline.operators import generation, ledger, prompts, quality, serving, telemetry
-from ledgerline.operators import alerts
+from ledgerline.operators import alerts, drivers
 from ledgerline.operators import dimensions as dims
 from ledgerline.operators import enrich
 from ledgerline.operators import marts
@@ -430,6 +430,12 @@ def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.merchant_spend(src.transactions, src.merchants)
 
 
+def spend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups and merchants behind the change of each user's spend."""
+    src = Ledger(spark, data_dir)
+    return drivers.spend_drivers(src.transactions, src.accounts, src.categories, src.merchants)
+
+
 def insights_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return insight_log.latest_insights(insight_log.insights_view(spark, table_path(data_dir, "insights")))
 

@@ -24,7 +24,7 @@ PLANNED = [
     "top_category", "net_worth_change", "spend_series", "user_summary", "cashflow_series", "spending_latest",
     "net_worth_series", "peer_latest", "prompt_monthly", "prompt_chat", "spend_anomalies", "quality_report",
     "check_constraints", "account_monthly_flow", "portfolio_balance", "portfolio_balance_reconciliation",
-    "budget_allocation", "merchant_spend", "insights_latest", "balance_snapshot_gaps", "span_metrics", "request_rate", "error_rate", "latency_p95_service", "latency_p95_endpoint",
+    "budget_allocation", "merchant_spend", "spend_drivers", "insights_latest", "balance_snapshot_gaps", "span_metrics", "request_rate", "error_rate", "latency_p95_service", "latency_p95_endpoint",
 ]
 
 
