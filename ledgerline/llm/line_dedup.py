@@ -7,147 +7,203 @@ so longer repeats are cut from their first word to their last.
 Comparing all passages would shuffle a row per word, so most are ruled out or settled first.
 In every stretch of words the one with the smallest hash is an anchor, and the words from
 there on are its fingerprint.  The stretch and the fingerprint together are as long as a
-passage, so equal passages have an equal fingerprint at the same place, and text without a
-common fingerprint repeats nothing.
+passage, so equal passages have an equal fingerprint at the same place, and a passage whose
+fingerprint occurs once repeats nothing.
 
 A match is extended from anchor to anchor: where the passages at two neighbouring anchors
-first occur in the same text at the same distance, everything between them does too.  Only
+occur in the same earlier text at the same distance, everything between them does too.  Only
 what is left, the words before, behind and between such matches, is compared word by word.
 That misses nothing, as the first occurrence of a passage is never inside a match with
 earlier text.
 
-Everything is a DataFrame expression.
+Words are hashed and texts cut over Arrow columns, many texts at a time; matches are found by Spark's joins and groups.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.tables import Steps, stored
+from ledgerline.llm.words import Words, hashed_words, word_starts
 
 MIN_WORDS = 50
-_BLANKS = " \t\n\x0b\x0c\r"
-_POSITION = (1 << 32) - 1
+_PLACE_BITS = 30
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), "")
+def _stretch(min_words: int) -> int:
+    """How many words after the first of a passage its first anchor lies at most."""
+    return min_words // 2
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:]) if len(values) > step else values[:0]
+        done += step
+    return values
 
 
-def _thirds(min_words: int) -> int:
-    """How often a stretch of up to 0.6 passages can be cut in three."""
-    return max(0, int(math.log(max(1.0, 0.6 * min_words), 3)))
+def _anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each anchor of a text.
 
-
-def _fingerprints(min_words: int) -> Column:
-    """Per anchor of the array ``words``: the hash of its fingerprint, that of the whole passage from there, and its position.
-
-    An anchor is a pair of words, so that frequent words do not make many.  Hashes carry their position in the low half, so
-    that the least of a stretch tells where it is and ties go to the first.
+    hash and passage: hashes of its fingerprint and of the whole passage from there, null if the text ends before.
+    at: its word.  low and high: the first words of the passages that it is the anchor of.
+    line: the text's hash plus ``at``, so that matches at the same distance in the same text differ by what ``at`` does.
+    """
+    stretch = _stretch(min_words)
+    for batch in batches:
+        hashes = batch.column("text_hash").to_numpy()
+        for words in hashed_words(batch.column("text")):
+            prints, _ = words.grams(min_words - stretch)
+            passages, whole = words.grams(min_words)
+            # The place in the low bits tells where the least hash is, and lets ties go to the first.
+            placed = prints >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | np.arange(len(prints), dtype=np.uint64)
+            least = _least(placed, stretch + 1)
+            start = np.flatnonzero(whole[: len(least)])
+            place = (least[start] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+            edge = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]])) if len(place) else np.zeros(1, np.int64)
+            place, low, high = place[edge[:-1]], start[edge[:-1]], start[edge[1:] - 1] if len(place) else start
+            doc = np.searchsorted(words.first, place, "right") - 1
+            begin, rows = words.first[doc], pa.array(doc + words.lo)
+            columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(prints[place].view(np.int64))]
+            columns += [pa.array(passages[place].view(np.int64), mask=~whole[place])]
+            columns += [pa.array((x - begin).astype(np.int32)) for x in (place, low, high)]
+            columns += [pa.array(hashes[doc + words.lo] + place - begin)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "hash", "passage", "at", "low", "high", "line"])
+
+
+def _inside(words: Words, ranges: pa.ListArray) -> np.ndarray:
+    """Which words lie in the ranges (first and last word) that ``ranges`` lists for each text."""
+    bounds = ranges.offsets.to_numpy()[words.lo : words.hi + 1]
+    begin = np.repeat(words.first[:-1], np.diff(bounds))
+    firsts, lasts = (ranges.values.field(n).to_numpy()[bounds[0] : bounds[-1]] for n in ("first", "last"))
+    size = len(words.hashes) + 2
+    return np.cumsum(np.bincount(begin + firsts, minlength=size) - np.bincount(begin + lasts + 1, minlength=size))[: len(words.hashes)] > 0
+
+
+def _open_passages(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of the passages that start in the ranges ``open`` of a text and not in those of ``matched``.
+
+    again: whether the passage repeats one of the same text that ends before it starts.
     """
-    steps = _thirds(min_words)
-    short = min_words - 3**steps
-    parts = [f"get(h, p + {k}) - p" for k in range(min_words - 1)]
-    print_hash, whole = f"xxhash64({', '.join(parts[:short])})", f"xxhash64(g, {', '.join(parts[short:])})"
-    described = _let("g", print_hash, f"struct(g as hash, if(p <= size(h) - {min_words}, {whole}, null) as passage, p as at)")
-    at = f"cast(a & {_POSITION} as int)"
-    grams = f"transform(array_distinct(slice(m{steps}, 1, greatest(size(m{steps}) - {min_words - 1}, 0))), a -> {_let('p', at, described)})"
-    for n in range(steps, 0, -1):
-        width = 3 ** (n - 1)
-        least = f"transform(m{n - 1}, (x, i) -> least(x, get(m{n - 1}, i + {width}), get(m{n - 1}, i + {2 * width})))"
-        grams = _let(f"m{n}", least, grams)
-    pairs = "transform(words, (w, i) -> shiftleft(cast(hash(w, get(words, i + 1)) as bigint), 32) + i)"
-    return F.expr(_let("h", pairs, _let("m0", "h", grams)))
+    for batch in batches:
+        for words in hashed_words(batch.column("text")):
+            passages, whole = words.grams(min_words)
+            place = np.flatnonzero(whole & _inside(words, batch.column("open")) & ~_inside(words, batch.column("matched")))
+            doc = np.searchsorted(words.first, place, "right") - 1
+            start = place - words.first[doc]
+            hashes = passages[place]
+            order = np.lexsort((start, hashes, doc))
+            fresh = np.ones(len(order), bool)
+            fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (doc[order][1:] != doc[order][:-1])
+            first = start[order][fresh][np.cumsum(fresh) - 1] if len(order) else start
+            again = np.zeros(len(order), bool)
+            again[order] = start[order] >= first + min_words
+            rows = pa.array(doc + words.lo)
+            columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(start.astype(np.int32)), pa.array(again)], names=["id", "text_hash", "hash", "at", "again"])
 
 
 def _goes_on(min_words: int) -> str:
     """Whether the match at anchor ``i`` goes on from the one before it: the same text at the same distance, and no word between them."""
     before = "get(anchors, i - 1)"
-    return f"coalesce(a.source = {before}.source and a.shift = {before}.shift and a.at <= {before}.at + {min_words}, false)"
+    return f"coalesce(a.line = {before}.line and a.at <= {before}.at + {min_words}, false)"
 
 
 def _matched(min_words: int) -> Column:
     """First words (first, last) of the passages that the array ``anchors`` shows to be repeats."""
-    found = f"transform(anchors, (a, i) -> if(a.source is null, null, struct(if({_goes_on(min_words)}, get(anchors, i - 1).at, a.at) as first, a.at as last)))"
+    found = f"transform(anchors, (a, i) -> if(a.line is null, null, struct(if({_goes_on(min_words)}, get(anchors, i - 1).at, a.at) as first, a.at as last)))"
     return F.expr(f"array_compact({found})")
 
 
-def _open_passages(min_words: int) -> Column:
-    """Hash and first word of the passages of the array ``words`` that have one of ``anchors`` in their first stretch and are not matched."""
-    low = f"greatest(a.at - {3 ** _thirds(min_words) - 1}, coalesce(get(anchors, i - 1).at + 1, 0), 0)"
-    high = f"least(if(a.source is null, a.at, a.at - 1), size(words) - {min_words})"
-    near = f"flatten(transform(anchors, (a, i) -> if({_goes_on(min_words)} or {low} > {high}, cast(array() as array<int>), sequence({low}, {high}))))"
-    whole = ", ".join(f"get(h, s + {k})" for k in range(min_words))
-    return F.expr(_let("h", "transform(words, w -> xxhash64(w))", f"transform({near}, s -> struct(xxhash64({whole}) as hash, s as at))"))
-
-
-def _runs(min_words: int) -> Column:
-    """Words (first, last) covered by the passages that start in ``starts``, ranges in order; those that touch are one run."""
-    firsts = f"transform(filter(starts, (s, i) -> i = 0 or starts[greatest(i - 1, 0)].last < s.first - {min_words}), s -> s.first)"
-    lasts = f"transform(filter(starts, (s, i) -> coalesce(get(starts, i + 1).first > s.last + {min_words}, true)), s -> s.last)"
-    return F.expr(_let("starts", "array_sort(collect_list(struct(first, last)))", f"zip_with({firsts}, {lasts}, (f, l) -> struct(f as first, l + {min_words - 1} as last))"))
-
-
-def _first_places(steps: Steps, places: DataFrame, hashed: str, name: str) -> DataFrame:
-    """The first place of every hash that has more than one.
+def _repeated(steps: Steps, places: DataFrame, hashed: str, name: str, *more: Column) -> DataFrame:
+    """The smallest id of every hash that several ids have.
 
     Stored, so that a join with it can split the places of a very common hash over tasks.
     """
-    place = F.struct("doc", "at")
-    ends = places.where(F.col(hashed).isNotNull()).groupBy(hashed).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return steps.keep(ends.where(F.col("first") != F.col("last")).select(hashed, "first"), name).hint("merge")
+    ids = places.where(F.col(hashed).isNotNull()).groupBy(hashed).agg(
+        F.min("id").alias("first_id"), F.max("id").alias("_last"), (F.count("*") > F.count("id")).alias("_nameless"), *more
+    )
+    return steps.keep(ids.where("first_id < _last or first_id is not null and _nameless").drop("_last", "_nameless"), name).hint("merge")
 
 
 def repeated_runs(steps: Steps, docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document with repeated passages: doc (its id and text hash) and runs, the words (first, last) to delete.
-
-    Earlier means a smaller id, or a place in the same document that ends before the repeat starts.
-    """
-    doc = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("doc")
-    texts = docs.where(F.length(text) > 0).select(doc, F.col(text).alias("text"))
-    later = (F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words)
-
-    prints = steps.keep(texts.select("doc", _words(F.col("text")).alias("words")).select("doc", F.inline(_fingerprints(min_words))), "fingerprints")
+    """Per document with repeated passages: id, text_hash and runs, overlapping ranges (first, last) of first words of passages to delete."""
+    texts = docs.where(F.length(text) > 0).select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    later = F.col("id").isNull() | (F.col("id") > F.col("first_id"))
+
+    found = texts.mapInArrow(
+        lambda b: _anchors(min_words, b), f"id {kind}, text_hash bigint, hash bigint, passage bigint, at int, low int, high int, line bigint"
+    )
+    prints = steps.keep(found, "fingerprints")
     common = steps.keep(prints.groupBy("hash").count().where("count > 1").select("hash"), "common-fingerprints").hint("merge")
-    first = _first_places(steps, prints, "passage", "matched-passages")
-    sources = prints.join(common, "hash", "left_semi").join(first, "passage", "left")
-    anchor = F.struct("at", F.when(later, F.col("first.doc")).alias("source"), F.when(later, F.col("at") - F.col("first.at")).alias("shift"))
-    anchors = steps.keep(sources.groupBy("doc").agg(F.array_sort(F.collect_set(anchor)).alias("anchors")), "anchors")
+    prints = steps.keep(prints.join(common, "hash", "left_semi").drop("hash"), "fingerprints")
+    first = _repeated(steps, prints, "passage", "matched-passages", F.min_by("line", "id").alias("first_line"))
+    anchor = F.struct("at", F.when(later, F.col("first_line") - F.col("at")).alias("line"), "low", "high")
+    sources = prints.join(first, "passage", "left").groupBy("id", "text_hash")
+    anchors = steps.keep(sources.agg(F.array_sort(F.collect_set(anchor)).alias("anchors")), "anchors")
     steps.drop("fingerprints", "common-fingerprints", "matched-passages")
 
-    near = texts.join(anchors.hint("merge"), "doc").select("doc", "anchors", _words(F.col("text")).alias("words"))
-    passages = steps.keep(near.select("doc", F.inline(_open_passages(min_words))), "passages")
-    repeats = passages.join(_first_places(steps, passages, "hash", "common-passages"), "hash").where(later)
-    starts = repeats.select("doc", F.col("at").alias("first"), F.col("at").alias("last")).distinct()
-    return starts.unionByName(anchors.select("doc", F.inline(_matched(min_words)))).groupBy("doc").agg(_runs(min_words).alias("runs"))
+    opened = F.transform("anchors", lambda a: F.struct(a["low"].alias("first"), a["high"].alias("last")))
+    ranges = anchors.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), opened.alias("open"), _matched(min_words).alias("matched"))
+    near = texts.join(ranges.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).drop("_id", "_hash")
+    passages = steps.keep(near.mapInArrow(lambda b: _open_passages(min_words, b), f"id {kind}, text_hash bigint, hash bigint, at int, again boolean"), "passages")
+    repeats = passages.join(_repeated(steps, passages, "hash", "common-passages"), "hash").where(later).unionByName(passages.where("again"), allowMissingColumns=True)
+    starts = repeats.select("id", "text_hash", F.col("at").alias("first"), F.col("at").alias("last"))
+    matched = anchors.select("id", "text_hash", F.inline(_matched(min_words)))
+    return starts.unionByName(matched).groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+
+
+def _without(text: str, firsts: np.ndarray, lasts: np.ndarray) -> tuple[str, int]:
+    """The text without its words from each of ``firsts`` to that of ``lasts`` and the blanks behind them, and the number of these words."""
+    order = np.argsort(firsts, kind="stable")
+    firsts, lasts = firsts[order], np.maximum.accumulate(lasts[order])
+    apart = firsts[1:] > lasts[:-1] + 1
+    firsts, lasts = firsts[np.append(True, apart)], lasts[np.append(apart, True)]
+    data = text.encode()
+    bounds = np.append(word_starts(data), len(data))
+    bounds[0] = 0
+    ends, starts = [0, *bounds[lasts + 1].tolist()], [*bounds[firsts].tolist(), len(data)]
+    return b"".join(data[a:b] for a, b in zip(ends, starts, strict=True)).decode(), int((lasts - firsts + 1).sum())
+
+
+def _cut(text: str, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, runs = batch.column(text), batch.column("_runs")
+        bounds, firsts, lasts = runs.offsets.to_numpy(), *(runs.values.field(n).to_numpy() for n in ("first", "last"))
+        repeats = np.diff(bounds) > 0
+        cut = [_without(texts[i].as_py(), firsts[bounds[i] : bounds[i + 1]], lasts[bounds[i] : bounds[i + 1]] + min_words - 1) for i in np.flatnonzero(repeats)]
+        removed = np.zeros(batch.num_rows, np.int64)
+        removed[repeats] = [n for _, n in cut]
+        texts = pc.replace_with_mask(texts, pa.array(repeats), pa.array([t for t, _ in cut], texts.type))
+        names = [n for n in batch.schema.names if n != "_runs"]
+        yield pa.RecordBatch.from_arrays([*(texts if n == text else batch.column(n) for n in names), pa.array(removed)], names=[*names, "removed_words"])
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the new column removed_words (long).
 
-    The first occurrence of every passage stays, so nothing is lost altogether; a document that only repeats others ends
-    up with an empty text.  All other texts come back unchanged, null and empty ones included.  Rows that repeat both id
-    and text count as one document and get the same result.
+    A passage is cut if it occurs under a smaller id, or in the same text and ends there before it starts.  So the first
+    occurrence of every passage stays; a document that only repeats others ends up with an empty text.  All other texts
+    come back unchanged, null and empty ones included.  Different texts under one id are not cut for what they share, nor
+    are texts without an id, which otherwise count as the last.  Rows that repeat both id and text get the same result.
     """
     steps = Steps(docs.sparkSession)
     runs = stored(repeated_runs(steps, docs, min_words, key, text), "repeats")
     steps.drop("anchors", "passages", "common-passages")
-    runs = runs.select(F.col("doc.id").alias("_id"), F.col("doc.text_hash").alias("_hash"), F.col("runs").alias("_runs"))
+    runs = runs.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs"))
     runs = runs.hint("merge")  # they grow with the corpus, so the join takes one way at every size
-    joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    pieces = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the blanks after them
-    blank_start = F.ascii(text).isin(*map(ord, _BLANKS)).cast("int")  # such blanks are a piece, and go with the first word
-    kept = F.filter(pieces, lambda p, i: ~F.exists("_runs", lambda r: F.greatest(i - blank_start, F.lit(0)).between(r["first"], r["last"])))
-    cleaned = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))
-    removed = F.coalesce(F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0)).cast("long")
-    others = [F.col(c) for c in docs.columns if c not in (text, "removed_words")]
-    result = joined.select(*others, cleaned.alias(text), removed.alias("removed_words"))
-    return result.select(*(c for c in docs.columns if c != "removed_words"), "removed_words")
+    joined = docs.join(runs, docs[key].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash")), "left")
+    kept = [f for f in docs.schema if f.name != "removed_words"]
+    schema = T.StructType([*kept, T.StructField("removed_words", T.LongType())])
+    return joined.select(*(docs[f.name] for f in kept), "_runs").mapInArrow(lambda b: _cut(text, min_words, b), schema)
