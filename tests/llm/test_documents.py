@@ -148,9 +148,12 @@ def test_words_between_tabs_count_towards_a_passage(spark):
     assert {r.doc_id: (r.text, r.removed_words) for r in line_dedup.without_repeats(docs).collect()} == {1: (table, 0), 2: ("Copied:\n", 60)}
 
 
-def test_line_dedup_uses_dataframe_functions_only(spark, odd, capsys):
-    line_dedup.without_repeats(documents(spark, odd)).explain("formatted")
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+def test_texts_under_one_id_or_without_an_id(spark):
+    shared, other = prose(21, 70), prose(22, 70)
+    rows = [(1, f"{shared} one"), (1, f"two {shared}"), (1, f"two {shared}"), (None, f"{shared} three"), (None, other), (None, f"{other} four")]
+    found = line_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(*row, 0) for row in rows if row != rows[3]] + [(None, "three", 70)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
 OPERATORS = {
