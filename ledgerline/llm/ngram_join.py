@@ -13,7 +13,8 @@ agrees, or a segment after an empty one differs in a single element.
 
 Documents that agree on a segment are compared with one of them first, and with each
 other only where that has left them in different groups.  So a group of copies costs
-links in proportion to its size.  Every pair is verified on the full sets.
+links in proportion to its size.  Sketches rule out most pairs that agree by chance, and
+every pair left is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from ledgerline.llm.tables import Steps, stored
 from ledgerline.llm.words import hashed_words, mix
 
 _SKETCH = 16
+_FINE_SKETCH = 256
+_LONG = 1024
 _STAR_ROUNDS = 3
 _MOST_SENT = 500_000
 
@@ -124,15 +127,55 @@ def _signed(rule: Similarity, limits: np.ndarray, batches: Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], names=["key", "set_id"])
 
 
+def _open_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of (key, set_id) rows in this order, those whose key several sets have, each once.
+
+    The last row of a batch waits for the next batch, so memory does not depend on how many sets share a key.
+    """
+    last, last_open = np.zeros((2, 0), np.int64), False
+    for batch in batches:
+        rows = np.concatenate([last, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]], axis=1)
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])]
+        same = rows[0, 1:] == rows[0, :-1]
+        several = np.concatenate([[last_open], same]) | np.concatenate([same, [False]])
+        last, last_open = rows[:, -1:], bool(several[-1])
+        found = rows[:, :-1][:, several[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["key", "set_id"])
+    if last_open:
+        yield pa.RecordBatch.from_arrays([pa.array(last[0]), pa.array(last[1])], names=["key", "set_id"])
+
+
+def _sketch(elements: np.ndarray, longs: int) -> np.ndarray:
+    """The parity of the number of elements in each of 64 classes per long."""
+    odd = np.bincount((elements & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+_SKETCHED = pa.schema(
+    [("set_id", pa.int64()), ("size", pa.int32()), ("sketch", pa.list_(pa.int64())), ("fine", pa.list_(pa.int64())), ("text", pa.string())]
+)
+
+
+def _sketched(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the id, size and sketch of their sets.  A long set fills its sketch, so it has a finer one too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            texts = batch.column("text").slice(start, 256)
+            rows = [
+                (_set_id(e), len(e), _sketch(e, _SKETCH), _sketch(e, _FINE_SKETCH) if len(e) > _LONG else None) for _, e in _sets(texts, rule.words)
+            ]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _SKETCHED.types[:4], strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, texts.cast(pa.string())], schema=_SKETCHED)
+
+
 def _listed(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set_id, elements, sketch): the set itself, and its elements' parity in 1,024 classes."""
-    schema = pa.schema([("set_id", pa.int64()), ("elements", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+    """(set_id, elements): the sets themselves."""
+    schema = pa.schema([("set_id", pa.int64()), ("elements", pa.list_(pa.int64()))])
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
-            rows = []
-            for _, elements in _sets(batch.column("text").slice(start, 256), rule.words):
-                odd = np.bincount((elements & np.uint64(64 * _SKETCH - 1)).astype(np.int64), minlength=64 * _SKETCH) % 2
-                rows.append((_set_id(elements), elements.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)))
+            rows = [(_set_id(e), e.view(np.int64)) for _, e in _sets(batch.column("text").slice(start, 256), rule.words)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
 
@@ -142,18 +185,29 @@ def _may_match(percent: int, a: str, b: str) -> Column:
     return F.expr(f"({100 + percent}) * ({bits}) <= {100 - percent} * ({a}.size + {b}.size)")
 
 
-def _verified(steps: Steps, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_match_finely(percent: int, a: str, b: str) -> Column:
+    """The same by the finer sketches, where both sets have one."""
+    bits = f"aggregate(zip_with({a}.fine, {b}.fine, (p, q) -> bit_count(p ^ q)), 0, (n, k) -> n + k)"
+    return F.expr(f"coalesce(({100 + percent}) * {bits} <= {100 - percent} * ({a}.size + {b}.size), true)")
+
+
+def _verified(steps: Steps, pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (a, b) that are similar, compared on their full sets.
 
-    Only sets that are in a pair move between tasks; a short list of pairs is sent to all tasks to find them.
+    Only sets that are still in a pair after a look at the finer sketches are listed and move between tasks; a short list of
+    pairs is sent to all tasks to find them.
     """
     pairs = steps.keep(pairs, "candidate-pairs")
+    fine = sets.where("fine is not null").select("set_id", F.struct("size", "fine").alias("s"))
+    x, y = fine.select(F.col("set_id").alias("a"), F.col("s").alias("x")), fine.select(F.col("set_id").alias("b"), F.col("s").alias("y"))
+    pairs = steps.keep(pairs.join(x, "a", "left").join(y, "b", "left").where(_may_match_finely(rule.percent, "x", "y")).select("a", "b"), "candidate-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = sets.join(F.broadcast(named) if pairs.count() <= _MOST_SENT else named, "set_id", "left_semi")
-    left = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("elements").alias("right"))
+    texts = sets.select("set_id", "text").join(F.broadcast(named) if pairs.count() <= _MOST_SENT else named, "set_id", "left_semi")
+    lists = steps.keep(texts.select("text").mapInArrow(lambda b: _listed(rule, b), "set_id bigint, elements array<bigint>"), "shingle-lists")
+    left = lists.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
+    right = lists.select(F.col("set_id").alias("b"), F.col("elements").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(100 * both >= rule.percent * (F.size("left") + F.size("right") - both)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,19 +223,17 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), key: str =
     steps = Steps(docs.sparkSession)
     limits = band_limits(int(described.agg(F.max("n_shingles")).first()[0] or 1))
 
-    # Dealt by key once; finding the keys that several sets have and picking their rows both read that.
-    signed = docs.select("text").mapInArrow(lambda b: _signed(rule, limits, b), "key bigint, set_id bigint").repartition("key")
-    shared = signed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    members = steps.keep(signed.join(shared, "key", "left_semi").distinct(), "open-signatures")
+    # Dealt and sorted by key once, so that one look at neighbouring rows tells which keys several sets have.
+    signed = docs.select("text").mapInArrow(lambda b: _signed(rule, limits, b), "key bigint, set_id bigint")
+    ordered = signed.repartition("key").sortWithinPartitions("key", "set_id")
+    members = steps.keep(ordered.mapInArrow(_open_keys, "key bigint, set_id bigint"), "open-signatures")
 
     groups = steps.keep(members.select("set_id").distinct().withColumn("component", F.col("set_id")), "similar-groups")
     first = described.join(groups, "set_id", "left_semi").groupBy("set_id").agg(F.min("_key").alias("_key"))
     texts = docs.join(first, "_key", "left_semi")
-    sets = steps.keep(
-        texts.select("text").mapInArrow(lambda b: _listed(rule, b), "set_id bigint, elements array<bigint>, sketch array<bigint>").dropDuplicates(["set_id"]),
-        "shingle-lists",
-    )
-    brief = sets.select("set_id", F.struct(F.size("elements").alias("size"), "sketch").alias("s"))
+    sketched = "set_id bigint, size int, sketch array<bigint>, fine array<bigint>, text string"
+    sets = steps.keep(texts.select("text").mapInArrow(lambda b: _sketched(rule, b), sketched).dropDuplicates(["set_id"]), "sketched-texts")
+    brief = sets.select("set_id", F.struct("size", "sketch").alias("s"))
     links = None
     for turn in range(_STAR_ROUNDS + 1):
         placed = members.select("key", "set_id").join(groups, "set_id")
@@ -200,11 +252,11 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), key: str =
             x = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
             y = rest.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
             pairs = x.join(y, "key").where((F.col("ca") < F.col("cb")) & _may_match(rule.percent, "x", "y")).select("a", "b").distinct()
-        found = _verified(steps, pairs, sets, rule.percent)
+        found = _verified(steps, pairs, sets, rule)
         links = steps.keep(found if links is None else links.unionByName(found), "similar-pairs")
         linked = components(links).withColumnRenamed("node", "set_id").withColumnRenamed("component", "_linked")
         groups = steps.keep(groups.join(linked, "set_id", "left").select("set_id", F.coalesce("_linked", "set_id").alias("component")), "similar-groups")
-    steps.drop("open-signatures", "shingle-lists", "candidate-pairs", "similar-pairs")
+    steps.drop("open-signatures", "sketched-texts", "shingle-lists", "candidate-pairs", "similar-pairs")
     placed = described.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("_key").alias("_least"))
     result = placed.join(smallest, "component", "left")

@@ -3,6 +3,7 @@
 import collections
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,24 @@ def test_similar_groups_of_many_slightly_different_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force_groups(rows, 4, 85)
 
 
+def test_open_keys_are_found_across_batches():
+    rows = [(1, 5), (2, 5), (2, 5), (2, 6), (3, 1), (3, 1), (4, 1), (4, 2), (4, 3), (5, 9)]
+    for size in (1, 2, 3, 10):
+        batches = [pa.RecordBatch.from_pylist([{"key": k, "set_id": s} for k, s in rows[i : i + size]]) for i in range(0, len(rows), size)]
+        found = [tuple(r.values()) for b in ngram_join._open_keys(iter(batches)) for r in b.to_pylist()]
+        assert found == [(2, 5), (2, 6), (4, 1), (4, 2), (4, 3)]
+
+
+def test_finer_sketches_rule_out_long_texts_that_differ(spark):
+    texts = [" ".join(f"w{start + i}" for i in range(6000)) for start in (0, 200, 50_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    (sets,) = ngram_join._sketched(ngram_join.Similarity(), iter([batch]))
+    rows = spark.createDataFrame([(i, r["size"], r["sketch"], r["fine"]) for i, r in enumerate(sets.to_pylist())], "id int, size int, sketch array<long>, fine array<long>")
+    pairs = rows.alias("x").join(rows.alias("y"), F.expr("x.id < y.id"))
+    rough, fine = (pairs.where(may(80, "x", "y")).select("x.id", "y.id").collect() for may in (ngram_join._may_match, ngram_join._may_match_finely))
+    assert len(rough) == 3 and [tuple(r) for r in fine] == [(0, 1)]
+
+
 def test_quality_measures_equal_brute_force(spark, odd):
     def measures(text):
         text = text or ""
