@@ -18,13 +18,15 @@ from ledgerline.operators.dimensions import dim_category
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
     """One row per ``transaction_id``; copies of a re-delivered row are dropped.
 
-    The deduplication is combined map-side before the shuffle on the id, so
-    even a transaction re-delivered so often that its copies make up a large
-    share of all rows reaches the shuffle as one row per task.  Callers
+    Rows are dealt by id into as many parts as ``spark.sql.shuffle.partitions``
+    says.  Nearly all ids differ, so combining rows before that shuffle would
+    only fill memory, and so would merging the parts by their compressed size:
+    a task holds its distinct ids and what callers group them by.  Callers
     project fixed-width columns first where they can, which keeps the
     deduplication hash-based.
     """
-    return transactions.dropDuplicates(["transaction_id"])
+    parts = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return transactions.repartition(parts, "transaction_id").dropDuplicates(["transaction_id"])
 
 
 def transactions_enriched(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:

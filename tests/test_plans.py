@@ -11,8 +11,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import serving
+from ledgerline.operators.enrich import distinct_transactions
 from ledgerline.plans import jobs
 from ledgerline.plans.martset import MartSet
 from ledgerline.sources import Ledger
@@ -64,8 +66,9 @@ def test_ranked_windows_are_partitioned_by_user(spark, sf0001, name):
     assert specs and all(s.startswith("user_id") for s in specs)
 
 
-def test_loading_shuffles_whole_rows_at_most_twice(spark, sf0001):
-    src = Ledger(spark, sf0001)
+def shuffles_when_loading(spark, path):
+    """The columns of each shuffle of a load in which nothing is small enough to be sent to all tasks."""
+    src = Ledger(spark, path)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -73,6 +76,17 @@ def test_loading_shuffles_whole_rows_at_most_twice(spark, sf0001):
             load_table(src.transactions, "transactions", {t: src.table(t) for t in ("accounts", "categories", "merchants")}).checked.explain("formatted")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", out.getvalue())
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", out.getvalue())
+
+
+def test_loading_shuffles_whole_rows_at_most_twice(spark, sf0001):
+    shuffled = shuffles_when_loading(spark, sf0001)
     assert len(shuffled) > 4
     assert sum("description" in columns for columns in shuffled) <= 2
+
+
+def test_distinct_transactions_stay_in_all_parts(spark):
+    rows = spark.range(2000).select(F.expr("id div 2").alias("transaction_id"), F.lit(1).alias("amount"))
+    found = distinct_transactions(rows).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in found) == 1000
