@@ -11,6 +11,7 @@ so a rerun replaces the tables and yields the same counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -137,15 +138,19 @@ def _bad_keys(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame]) -
     return found.groupBy(*keys).agg(F.min("_bad").alias("_bad"))
 
 
-def load_table(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> LoadedTable:
+def load_table(
+    df: DataFrame, name: str, parents: dict[str, DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda keys: keys
+) -> LoadedTable:
     """Deduplicate, validate and split one table into loaded and quarantined rows.
 
-    Whole rows move at most twice: to drop exact repeats, and to meet the reasons found for their keys (not even that when
-    Spark can send these to all tasks).  Different rows that share a key are all quarantined.
+    Whole rows move once: dealt by key they meet the reasons found for their keys and their own repeats, and where Spark can
+    send the reasons to all tasks, they move only to drop repeats.  Different rows that share a key are all quarantined.
+    ``keep`` may store the keys that cannot load, for a caller that reads both parts of the result.
     """
     rules = LOAD_RULES[name]
-    checked = df.distinct().join(_bad_keys(df, rules, parents), rules.key.split(","), "left")
-    return LoadedTable(checked.select(*df.columns, F.coalesce(_row_reason(rules), F.col("_bad.reason")).alias("_reason")), df.columns)
+    checked = df.join(keep(_bad_keys(df, rules, parents)), rules.key.split(","), "left")
+    reason = F.coalesce(_row_reason(rules), F.col("_bad.reason")).alias("_reason")
+    return LoadedTable(checked.select(*df.columns, reason).distinct(), df.columns)
 
 
 COUNT_SCHEMA = T.StructType(
@@ -171,10 +176,11 @@ def bulk_load(spark: SparkSession, source_dir: str, target_dir: str, max_paralle
     """Load the eight ledger tables from ``source_dir`` into versioned tables under ``target_dir``.
 
     Parents load first, so children are checked against the loaded parents;
-    tables of one wave load concurrently.  Each table's checked rows are
-    staged once, and its loaded rows and quarantine (rows with their reason)
-    are written from the staged copy as new versions and published together,
-    replacing the previous load.  Returns one row of counts per table.
+    tables of one wave load concurrently.  The keys that cannot load are found
+    and stored first, so that each table's loaded rows and its quarantine (rows
+    with their reason) are written straight from the source as new versions.
+    Both are published together, replacing the previous load.  Returns one row
+    of counts per table.
     """
     store = VersionedTables(spark, target_dir)
     version = new_version()
@@ -182,14 +188,9 @@ def bulk_load(spark: SparkSession, source_dir: str, target_dir: str, max_paralle
 
     def load(name: str) -> tuple[str, int, int, int, int]:
         source = read_table(spark, source_dir, name)
-        result = load_table(source, name, loaded)
-        staged_path = store.table_path(name, version, layer="_staging")
-        result.checked.write.mode("errorifexists").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        columns = source.columns
-        path = store.write(name, staged.where(F.col("_reason").isNull()).select(*columns), version)
-        quarantine = staged.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason"))
-        qpath = store.write(name, quarantine, version, layer="_quarantine")
+        result = load_table(source, name, loaded, lambda keys: spark.read.schema(keys.schema).parquet(store.write(name, keys, version, layer="_bad_keys")))
+        path = store.write(name, result.loaded, version)
+        qpath = store.write(name, result.quarantined, version, layer="_quarantine")
         rows_in = source.count()
         rows_loaded = spark.read.parquet(path).count()
         rows_quarantined = spark.read.parquet(qpath).count()

@@ -85,6 +85,10 @@ def test_loading_shuffles_whole_rows_at_most_twice(spark, sf0001):
     assert sum("description" in columns for columns in shuffled) <= 2
 
 
+def test_loading_shuffles_whole_rows_once(spark, sf0001):
+    assert sum("description" in columns for columns in shuffles_when_loading(spark, sf0001)) == 1
+
+
 def test_distinct_transactions_stay_in_all_parts(spark):
     rows = spark.range(2000).select(F.expr("id div 2").alias("transaction_id"), F.lit(1).alias("amount"))
     found = distinct_transactions(rows).groupBy(F.spark_partition_id().alias("part")).count().collect()
