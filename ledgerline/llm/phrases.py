@@ -8,8 +8,9 @@ they allow; it follows each phrase that it counts for the first time to the long
 sample decides how much is counted, never which phrases are found.
 
 The passes count 64-bit hashes and know the proposals as a bit table of fixed size, so what is sent to the tasks does not
-grow with the corpus; a phrase that meets another one's bit is only counted without need.  A last pass reads the texts of
-the frequent phrases.  Two phrases of a corpus share a hash with a chance of about 2**-64.
+grow with the corpus; a phrase that meets another one's bit is only counted without need.  A last pass reads the words of
+the frequent phrases.  The texts are dealt into groups by what they say, and counting notes one group that has the phrase, so
+only texts of that group are asked for it.  Two phrases of a corpus share a hash with a chance of about 2**-64.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from ledgerline.llm.tables import stored
 from ledgerline.llm.words import hash_bytes, mix, text_bytes
 
 _CHUNK_BYTES = 4 << 20
+_HASHED_BYTES = 1 << 19
 _TABLE_BITS = 1 << 26
+_GROUP_BITS = 8
+_GROUP_AT = 18  # the top bits of a place in the table
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\v\f\r"]] = True
 _BLANKS = _BREAKS.copy()
@@ -58,6 +62,12 @@ class _Chunk:
     piece: np.ndarray
     doc: np.ndarray
 
+    def groups(self) -> np.ndarray:
+        """For each word the group of its text, a small number that only the words of the text and its language decide."""
+        first = np.flatnonzero(np.diff(self.doc, prepend=-1))
+        sums = np.add.reduceat(self.hashes, first) if len(first) else self.hashes
+        return np.repeat(mix(sums) >> np.uint64(64 - _GROUP_BITS), np.diff(first, append=len(self.doc)))
+
     def ids(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length the hashes of the phrases that start at each word, and whether they stay in one piece."""
         ids, inside = mix(self.hashes), np.ones(len(self.hashes), bool)
@@ -68,6 +78,18 @@ class _Chunk:
             yield n, ids, inside
 
 
+def _hashed(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the words, from a few texts at a time, as hashing takes many times their size."""
+    found, lo = [], 0
+    while lo < len(at) - 1:
+        hi = max(lo + 1, int(np.searchsorted(at, at[lo] + _HASHED_BYTES, "right")) - 1)
+        hashes, begin = hash_bytes(data[at[lo] : at[hi]], at[lo : hi + 1] - at[lo], True, _BLANKS)
+        found.append((hashes, begin + at[lo]))
+        lo = hi
+    hashes, begin = zip(*found, strict=True)
+    return np.concatenate(hashes), np.concatenate(begin)
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, _Chunk]]:
     """The batch's texts, a few megabytes at a time, hashed together with their language, and the place of the first one."""
     at, data = text_bytes(batch.column("text"))
@@ -77,9 +99,9 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, _Chunk]]:
     while lo < batch.num_rows:
         hi = max(lo + 1, int(np.searchsorted(at, at[lo] + _CHUNK_BYTES, "right")) - 1)
         own, bounds = data[at[lo] : at[hi]], at[lo : hi + 1] - at[lo]
-        hashes, begin = hash_bytes(own, bounds, True, _BLANKS)
+        hashes, begin = _hashed(own, bounds)
         doc = np.searchsorted(bounds, begin, "right") - 1
-        piece = np.cumsum(_BREAKS[own], dtype=np.int64)[begin] + doc
+        piece = np.cumsum(_BREAKS[own], dtype=np.int32)[begin] + doc
         yield lo, _Chunk(own, begin, hashes + salt[lo:hi][doc], piece, doc)
         lo = hi
 
@@ -89,14 +111,28 @@ def _has(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _in_group(table: np.ndarray, ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Whether the table has both marks that ``_group_marks`` gives a phrase and its group."""
+    group = groups << np.uint64(_GROUP_AT)
+    return _has(table, ids ^ group) & _has(table, ids >> np.uint64(26) ^ group)
+
+
+def _group_marks(phrases: DataFrame) -> DataFrame:
+    group = F.shiftleft(F.col("text_group").cast("long"), _GROUP_AT)
+    marks = F.array(F.col("id").bitwiseXOR(group), F.shiftrightunsigned("id", 26).bitwiseXOR(group))
+    return phrases.select(F.explode(marks).alias("id"))
+
+
 def _counted(longest: int, before, now, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, words, n): how often each phrase occurs whose two parts are in the table ``now``, if there is one.
+    """(words, id, text_group, n): how often each phrase occurs whose two parts are in the table ``now``, if there is one, and
+    the group of a text that has it.
 
     With a table ``before``, only phrases it did not allow are counted, and these allow longer ones in turn.
     """
     for batch in batches:
         for _, chunk in _chunks(batch):
             open_before = open_now = None
+            groups = chunk.groups()
             for n, ids, inside in chunk.ids(longest):
                 allowed = inside if open_now is None else inside & open_now[:-1] & open_now[1:]
                 fresh = allowed
@@ -107,14 +143,19 @@ def _counted(longest: int, before, now, batches: Iterator[pa.RecordBatch]) -> It
                     open_now = allowed & (_has(now.value, ids) | fresh)
                 elif now is not None:
                     open_now = allowed & _has(now.value, ids)
-                found, counts = np.unique(ids[fresh], return_counts=True)
-                if len(found):
-                    columns = [pa.array(found.view(np.int64)), pa.array(np.full(len(found), n, np.int32)), pa.array(counts)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "words", "n"])
+                at = np.flatnonzero(fresh)
+                at = at[np.argsort(ids[at])]
+                found = ids[at]
+                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(at) else at
+                if len(first):
+                    columns = [pa.array(np.full(len(first), n, np.int32)), pa.array(found[first].view(np.int64))]
+                    columns += [pa.array(groups[at[first]].astype(np.int16)), pa.array(np.diff(first, append=len(at)))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["words", "id", "text_group", "n"])
 
 
 def _named(longest: int, table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, lang, phrase, n): each phrase in the table once a task, and the number of words of a text without a phrase."""
+    """(id, lang, phrase, n): each phrase that the table has for the group of a text, once a task, and the number of words of a text
+    without a phrase."""
     schema = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
     seen = [np.zeros(0, np.uint64)] * (longest + 1)
     for batch in batches:
@@ -123,9 +164,10 @@ def _named(longest: int, table, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             ends = np.append(chunk.begin[1:], len(text))
             docs, sizes = np.unique(chunk.doc, return_counts=True)
             rows = [(None, langs[lo + d].as_py(), None, n) for d, n in zip(docs.tolist(), sizes.tolist(), strict=True)]
+            groups = chunk.groups()
             for n, ids, inside in chunk.ids(longest):
                 at = np.flatnonzero(inside)
-                at = at[_has(table.value, ids[at])]
+                at = at[_in_group(table.value, ids[at], groups[at])]
                 found, first = np.unique(ids[at], return_index=True)
                 new = ~np.isin(found, seen[n], assume_unique=True)
                 seen[n] = np.concatenate([seen[n], found[new]])
@@ -155,8 +197,8 @@ def phrase_counts(docs: DataFrame, rule: PhraseRule = PhraseRule(), text: str =
     context = docs.sparkSession.sparkContext
 
     def count(rows: DataFrame, before, now, least: int, purpose: str) -> DataFrame:
-        found = rows.mapInArrow(lambda b: _counted(rule.longest, before, now, b), "id bigint, words int, n bigint")
-        return stored(found.groupBy("id", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least), purpose)
+        found = rows.mapInArrow(lambda b: _counted(rule.longest, before, now, b), "words int, id bigint, text_group smallint, n bigint")
+        return stored(found.groupBy("words", "id").agg(F.min("text_group").alias("text_group"), F.sum("n").alias("n")).where(F.col("n") >= least), purpose)
 
     parts = F.col("words") < rule.longest
     proposed = _bits(count(docs.sample(rule.sample, seed=1), None, None, rule.sample_count, "proposed-phrases").where(parts))
@@ -165,7 +207,7 @@ def phrase_counts(docs: DataFrame, rule: PhraseRule = PhraseRule(), text: str =
     both = proposed | _bits(frequent.where(parts))
     if (both != proposed).any():
         frequent = frequent.unionByName(count(docs, first, context.broadcast(both), rule.min_count, "phrases-beyond"))
-    known = context.broadcast(_bits(frequent))
+    known = context.broadcast(_bits(_group_marks(frequent)))
     named = stored(docs.mapInArrow(lambda b: _named(rule.longest, known, b), "id bigint, lang string, phrase string, n bigint"), "phrase-texts")
     texts = named.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct("lang", "phrase")).alias("text"))
     totals = named.where(F.col("id").isNull()).groupBy("lang").agg(F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("words"), F.sum("n").alias("n"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerline.llm import phrases
 from ledgerline.llm.phrases import PhraseRule, top_phrases
 from tests.llm.conftest import prose
 
@@ -56,3 +57,18 @@ def test_phrases_end_at_punctuation_and_ignore_case(spark):
     rows = [("New  York\tcity. New york", None), ("new YORK, city new", "und"), (prose(1, 20), "en")] * 15
     found = {(r.lang, r.phrase): (r.a, r.l, r.r, r.n) for r in top_phrases(spark.createDataFrame(rows, "text string, lang string")).collect()}
     assert found == {("und", "new york"): (45, 60, 45, 135)}
+
+
+def test_phrases_are_not_named_again_in_every_part(spark, monkeypatch):
+    tables = {}
+
+    def stored(df, purpose, write=phrases.stored):
+        tables[purpose] = write(df, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(phrases, "stored", stored)
+    rows = [(f"{prose(i % 40, 30)}. {prose(1000 + i, 10)}", "en") for i in range(1600)]
+    phrases.phrase_counts(spark.createDataFrame(rows, "text string, lang string").repartition(16))
+    named = tables["phrase-texts"].where("id is not null")
+    assert named.select("id").distinct().count() > 1000
+    assert named.count() < 4 * named.select("id").distinct().count()
