@@ -31,7 +31,7 @@ NOW = dt.datetime(2026, 7, 15, tzinfo=dt.timezone.utc)
 def copy_ledger(source: str, target: str) -> str:
     Path(target).mkdir()
     for table in [*LEDGER_TABLES, "insights"]:
-        shutil.copy(f"{source}/{table}.parquet", target)
+        shutil.copyfile(f"{source}/{table}.parquet", f"{target}/{table}.parquet")  # the copy is writable, whatever the source is
     return target
 
 
