@@ -16,113 +16,82 @@ what is left, the words before, behind and between such matches, is compared wor
 That misses nothing, as the first occurrence of a passage is never inside a match with
 earlier text.
 
-Words are hashed and texts cut over Arrow columns, many texts at a time; matches are found by Spark's joins and groups.
+All of it is DataFrame functions.  Word hashes are computed once per text, then the text's row is multiplied, a row per word,
+and filtered within one compiled stage, so no such row is stored or shuffled unless it is an anchor or an open passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.llm.tables import Steps, stored
-from ledgerline.llm.words import Words, hashed_words, word_starts
 
 MIN_WORDS = 50
-_PLACE_BITS = 30
+_RARE_BLANKS = "\t\x0b\f\r"
+_LONGEST = (1 << 63) - 1
+_BLANK, _LETTER = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
 def _stretch(min_words: int) -> int:
-    """How many words after the first of a passage its first anchor lies at most."""
-    return min_words // 2
+    """How many words after the first of a passage its anchor lies at most."""
+    return min_words * 2 // 3
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` neighbours."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:]) if len(values) > step else values[:0]
-        done += step
-    return values
+def _word_hashes(text: str) -> Column:
+    """Hashes of the words of a text; splitting at one character takes half the time of splitting at a pattern."""
+    rare = reduce(or_, (F.contains(F.col(text), F.lit(blank)) for blank in _RARE_BLANKS))
+    words = F.when(rare, F.split(text, f"{_BLANK}+")).otherwise(F.split(F.replace(F.col(text), F.lit("\n"), F.lit(" ")), " "))
+    return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
-def _anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gram(at: str, n: int) -> Column:
+    """Hash of the ``n`` words from word ``at`` on."""
+    return F.xxhash64(F.slice("hashes", F.col(at) + 1, F.lit(n)))
+
+
+def _anchors(texts: DataFrame, min_words: int) -> DataFrame:
     """One row for each anchor of a text.
 
     hash and passage: hashes of its fingerprint and of the whole passage from there, null if the text ends before.
-    at: its word.  low and high: the first words of the passages that it is the anchor of.
-    line: the text's hash plus ``at``, so that matches at the same distance in the same text differ by what ``at`` does.
+    at: its word.  low: the first passage that it is the anchor of; the last one starts at ``at`` or before.
     """
     stretch = _stretch(min_words)
-    for batch in batches:
-        hashes = batch.column("text_hash").to_numpy()
-        for words in hashed_words(batch.column("text")):
-            prints, _ = words.grams(min_words - stretch)
-            passages, whole = words.grams(min_words)
-            # The place in the low bits tells where the least hash is, and lets ties go to the first.
-            placed = prints >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | np.arange(len(prints), dtype=np.uint64)
-            least = _least(placed, stretch + 1)
-            start = np.flatnonzero(whole[: len(least)])
-            place = (least[start] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-            edge = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]])) if len(place) else np.zeros(1, np.int64)
-            place, low, high = place[edge[:-1]], start[edge[:-1]], start[edge[1:] - 1] if len(place) else start
-            doc = np.searchsorted(words.first, place, "right") - 1
-            begin, rows = words.first[doc], pa.array(doc + words.lo)
-            columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(prints[place].view(np.int64))]
-            columns += [pa.array(passages[place].view(np.int64), mask=~whole[place])]
-            columns += [pa.array((x - begin).astype(np.int32)) for x in (place, low, high)]
-            columns += [pa.array(hashes[doc + words.lo] + place - begin)]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "hash", "passage", "at", "low", "high", "line"])
-
-
-def _inside(words: Words, ranges: pa.ListArray) -> np.ndarray:
-    """Which words lie in the ranges (first and last word) that ``ranges`` lists for each text."""
-    bounds = ranges.offsets.to_numpy()[words.lo : words.hi + 1]
-    begin = np.repeat(words.first[:-1], np.diff(bounds))
-    firsts, lasts = (ranges.values.field(n).to_numpy()[bounds[0] : bounds[-1]] for n in ("first", "last"))
-    size = len(words.hashes) + 2
-    return np.cumsum(np.bincount(begin + firsts, minlength=size) - np.bincount(begin + lasts + 1, minlength=size))[: len(words.hashes)] > 0
-
-
-def _open_passages(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and first word of the passages that start in the ranges ``open`` of a text and not in those of ``matched``.
-
-    again: whether the passage repeats one of the same text that ends before it starts.
+    hashed = texts.select("id", "text_hash", _word_hashes("text").alias("hashes"))
+    # An outer explode, as Spark would compute the hashes a second time to leave out texts without words.
+    starts = hashed.select("*", F.posexplode_outer("hashes").alias("low", "_word"))
+    # The anchor changes where the word that left the stretch or the one that entered it is the least.
+    few, shared = (F.array_min(F.slice("hashes", F.col("low") + 1, F.lit(n))) for n in (min(stretch, 5), stretch))
+    entered = F.least(F.get("hashes", F.col("low") + stretch), F.lit(_LONGEST - 1)) + 1  # of equal words the first is the anchor
+    edges = F.least(F.get("hashes", F.col("low") - 1), entered)
+    starts = starts.where((F.col("low") <= F.size("hashes") - min_words) & ((F.col("low") == 0) | (few >= edges) & (shared >= edges)))
+    words = F.slice("hashes", F.col("low") + 1, F.lit(stretch + 1))
+    found = starts.withColumn("at", (F.col("low") + F.array_position(words, F.array_min(words)) - 1).cast("int"))
+    passage = F.when(F.col("at") <= F.size("hashes") - min_words, _gram("at", min_words))
+    return found.select("id", "text_hash", _gram("at", min_words - stretch).alias("hash"), passage.alias("passage"), "at", "low")
+
+
+def _open_passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """Hash and first word of the passages that start in the ranges ``open`` of a text."""
+    hashed = texts.select("id", "text_hash", "own", "open", _word_hashes("text").alias("hashes"))
+    ranges = hashed.select("id", "text_hash", "own", "hashes", F.explode_outer("open").alias("range")).where("range.low <= range.high")
+    starts = ranges.select("id", "text_hash", "own", "hashes", F.explode_outer(F.sequence("range.low", "range.high")).alias("at"))
+    return starts.where(F.col("at") <= F.size("hashes") - min_words).select("id", "text_hash", "own", _gram("at", min_words).alias("hash"), "at")
+
+
+def _open(min_words: int) -> Column:
+    """Ranges (low, high) of first words of the passages that the array ``anchors`` does not show to be repeats.
+
+    Passages at two anchors that occur in the same text at the same distance, and have no word between them, show it of all
+    that start between the two.  Looking back a few anchors finds nearly all of these; the others are compared in full.
     """
-    for batch in batches:
-        for words in hashed_words(batch.column("text")):
-            passages, whole = words.grams(min_words)
-            place = np.flatnonzero(whole & _inside(words, batch.column("open")) & ~_inside(words, batch.column("matched")))
-            doc = np.searchsorted(words.first, place, "right") - 1
-            start = place - words.first[doc]
-            hashes = passages[place]
-            order = np.lexsort((start, hashes, doc))
-            fresh = np.ones(len(order), bool)
-            fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (doc[order][1:] != doc[order][:-1])
-            first = start[order][fresh][np.cumsum(fresh) - 1] if len(order) else start
-            again = np.zeros(len(order), bool)
-            again[order] = start[order] >= first + min_words
-            rows = pa.array(doc + words.lo)
-            columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(hashes.view(np.int64))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(start.astype(np.int32)), pa.array(again)], names=["id", "text_hash", "hash", "at", "again"])
-
-
-def _goes_on(min_words: int) -> str:
-    """Whether the match at anchor ``i`` goes on from the one before it: the same text at the same distance, and no word between them."""
-    before = "get(anchors, i - 1)"
-    return f"coalesce(a.line = {before}.line and a.at <= {before}.at + {min_words}, false)"
-
-
-def _matched(min_words: int) -> Column:
-    """First words (first, last) of the passages that the array ``anchors`` shows to be repeats."""
-    found = f"transform(anchors, (a, i) -> if(a.line is null, null, struct(if({_goes_on(min_words)}, get(anchors, i - 1).at, a.at) as first, a.at as last)))"
-    return F.expr(f"array_compact({found})")
+    match = f"c.line = a.line and c.at <= a.low and a.at <= c.at + {min_words}"
+    shown = f"coalesce(exists(slice(anchors, greatest(i - 7, 1), 8), c -> {match}), false)"
+    found = f"if({shown}, null, struct(a.low as low, least(a.at, get(anchors, i + 1).low - 1) as high))"
+    return F.expr(f"array_compact(transform(anchors, (a, i) -> {found}))")
 
 
 def _repeated(steps: Steps, places: DataFrame, hashed: str, name: str, *more: Column) -> DataFrame:
@@ -136,58 +105,61 @@ def _repeated(steps: Steps, places: DataFrame, hashed: str, name: str, *more: Co
     return steps.keep(ids.where("first_id < _last or first_id is not null and _nameless").drop("_last", "_nameless"), name).hint("merge")
 
 
-def repeated_runs(steps: Steps, docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document with repeated passages: id, text_hash and runs, overlapping ranges (first, last) of first words of passages to delete."""
+def _again(passages: DataFrame, min_words: int) -> DataFrame:
+    """The passages that repeat one of the same text that ends before they start."""
+    places = passages.where("own").groupBy("id", "text_hash", "hash").agg(F.min("at").alias("_first"), F.collect_set("at").alias("_places"))
+    return places.select("id", "text_hash", "_first", F.explode("_places").alias("at")).where(F.col("at") >= F.col("_first") + min_words).drop("_first")
+
+
+def repeated_words(steps: Steps, docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document with repeated passages: id, text_hash and cut, which tells of each word up to the last repeat whether to delete it."""
     texts = docs.where(F.length(text) > 0).select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
     later = F.col("id").isNull() | (F.col("id") > F.col("first_id"))
 
-    found = texts.mapInArrow(
-        lambda b: _anchors(min_words, b), f"id {kind}, text_hash bigint, hash bigint, passage bigint, at int, low int, high int, line bigint"
-    )
-    prints = steps.keep(found, "fingerprints")
+    prints = steps.keep(_anchors(texts, min_words), "fingerprints")
     common = steps.keep(prints.groupBy("hash").count().where("count > 1").select("hash"), "common-fingerprints").hint("merge")
-    prints = steps.keep(prints.join(common, "hash", "left_semi").drop("hash"), "fingerprints")
-    first = _repeated(steps, prints, "passage", "matched-passages", F.min_by("line", "id").alias("first_line"))
-    anchor = F.struct("at", F.when(later, F.col("first_line") - F.col("at")).alias("line"), "low", "high")
+    prints = steps.keep(prints.join(common, "hash", "left_semi"), "fingerprints")
+    # Matches at the same distance in the same text differ in their line by what ``at`` does.
+    line = F.col("text_hash").bitwiseAND((1 << 62) - 1) + F.col("at")
+    first = _repeated(steps, prints, "passage", "matched-passages", F.min_by(line, "id").alias("first_line"))
+    anchor = F.struct("at", F.when(later, F.col("first_line") - F.col("at")).alias("line"), "low", "hash")
     sources = prints.join(first, "passage", "left").groupBy("id", "text_hash")
-    anchors = steps.keep(sources.agg(F.array_sort(F.collect_set(anchor)).alias("anchors")), "anchors")
+    anchors = steps.keep(sources.agg(F.sort_array(F.collect_set(anchor)).alias("anchors")), "anchors")
     steps.drop("fingerprints", "common-fingerprints", "matched-passages")
 
-    opened = F.transform("anchors", lambda a: F.struct(a["low"].alias("first"), a["high"].alias("last")))
-    ranges = anchors.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), opened.alias("open"), _matched(min_words).alias("matched"))
-    near = texts.join(ranges.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).drop("_id", "_hash")
-    passages = steps.keep(near.mapInArrow(lambda b: _open_passages(min_words, b), f"id {kind}, text_hash bigint, hash bigint, at int, again boolean"), "passages")
-    repeats = passages.join(_repeated(steps, passages, "hash", "common-passages"), "hash").where(later).unionByName(passages.where("again"), allowMissingColumns=True)
-    starts = repeats.select("id", "text_hash", F.col("at").alias("first"), F.col("at").alias("last"))
-    matched = anchors.select("id", "text_hash", F.inline(_matched(min_words)))
-    return starts.unionByName(matched).groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-
-
-def _without(text: str, firsts: np.ndarray, lasts: np.ndarray) -> tuple[str, int]:
-    """The text without its words from each of ``firsts`` to that of ``lasts`` and the blanks behind them, and the number of these words."""
-    order = np.argsort(firsts, kind="stable")
-    firsts, lasts = firsts[order], np.maximum.accumulate(lasts[order])
-    apart = firsts[1:] > lasts[:-1] + 1
-    firsts, lasts = firsts[np.append(True, apart)], lasts[np.append(apart, True)]
-    data = text.encode()
-    bounds = np.append(word_starts(data), len(data))
-    bounds[0] = 0
-    ends, starts = [0, *bounds[lasts + 1].tolist()], [*bounds[firsts].tolist(), len(data)]
-    return b"".join(data[a:b] for a, b in zip(ends, starts, strict=True)).decode(), int((lasts - firsts + 1).sum())
-
-
-def _cut(text: str, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, runs = batch.column(text), batch.column("_runs")
-        bounds, firsts, lasts = runs.offsets.to_numpy(), *(runs.values.field(n).to_numpy() for n in ("first", "last"))
-        repeats = np.diff(bounds) > 0
-        cut = [_without(texts[i].as_py(), firsts[bounds[i] : bounds[i + 1]], lasts[bounds[i] : bounds[i + 1]] + min_words - 1) for i in np.flatnonzero(repeats)]
-        removed = np.zeros(batch.num_rows, np.int64)
-        removed[repeats] = [n for _, n in cut]
-        texts = pc.replace_with_mask(texts, pa.array(repeats), pa.array([t for t, _ in cut], texts.type))
-        names = [n for n in batch.schema.names if n != "_runs"]
-        yield pa.RecordBatch.from_arrays([*(texts if n == text else batch.column(n) for n in names), pa.array(removed)], names=[*names, "removed_words"])
+    own = F.size(F.array_distinct("anchors.hash")) < F.size(F.array_distinct("anchors.at"))
+    ranges = anchors.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), own.alias("own"), _open(min_words).alias("open"))
+    near = texts.join(ranges.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    passages = steps.keep(_open_passages(near, min_words), "passages")
+    repeats = passages.join(_repeated(steps, passages, "hash", "common-passages"), "hash").where(later)
+    starts = repeats.select("id", "text_hash", "at").unionByName(_again(passages, min_words))
+    # Neighbouring anchors of one match are no further apart than a passage is long, so their passages cover all between them.
+    matched = anchors.select("id", "text_hash", F.inline("anchors")).where("line is not null").select("id", "text_hash", "at")
+    runs = starts.unionByName(matched).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    return runs.select("id", "text_hash", _runs(min_words).alias("runs")).select("id", "text_hash", _covered().alias("cut"))
+
+
+def _runs(min_words: int) -> Column:
+    """The stretches of words (first, end) that the passages starting at the words ``starts`` cover; ``end`` is the word behind."""
+    firsts = F.filter("starts", lambda s, i: (i == 0) | (s > F.get("starts", i - 1) + min_words))
+    lasts = F.filter("starts", lambda s, i: F.coalesce(F.get("starts", i + 1) > s + min_words, F.lit(True)))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last + min_words).alias("end")))
+
+
+def _covered() -> Column:
+    """Whether each word up to the end of the last of ``runs`` lies in one."""
+
+    def up_to_end(run: Column, i: Column) -> Column:
+        before = run["first"] - F.coalesce(F.get("runs", i - 1)["end"], F.lit(0))
+        return F.concat(F.array_repeat(F.lit(False), before), F.array_repeat(F.lit(True), run["end"] - run["first"]))
+
+    return F.flatten(F.transform("runs", up_to_end))
+
+
+def _without(text: Column, cut: Column) -> Column:
+    """The text without the words that ``cut`` marks and the blanks behind them."""
+    words = F.regexp_extract_all(text, F.lit(f"(^{_BLANK}+)?{_LETTER}+{_BLANK}*"), F.lit(0))
+    return F.array_join(F.zip_with(words, cut, lambda word, gone: F.when(gone, "").otherwise(word)), "")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,11 +171,12 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc
     are texts without an id, which otherwise count as the last.  Rows that repeat both id and text get the same result.
     """
     steps = Steps(docs.sparkSession)
-    runs = stored(repeated_runs(steps, docs, min_words, key, text), "repeats")
+    repeats = stored(repeated_words(steps, docs, min_words, key, text), "repeats")
     steps.drop("anchors", "passages", "common-passages")
-    runs = runs.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs"))
-    runs = runs.hint("merge")  # they grow with the corpus, so the join takes one way at every size
-    joined = docs.join(runs, docs[key].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash")), "left")
-    kept = [f for f in docs.schema if f.name != "removed_words"]
-    schema = T.StructType([*kept, T.StructField("removed_words", T.LongType())])
-    return joined.select(*(docs[f.name] for f in kept), "_runs").mapInArrow(lambda b: _cut(text, min_words, b), schema)
+    repeats = repeats.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("cut").alias("_cut"))
+    repeats = repeats.hint("merge")  # they grow with the corpus, so the join takes one way at every size
+    joined = docs.join(repeats, docs[key].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash")), "left")
+    left = F.when(F.col("_cut").isNull(), docs[text]).otherwise(_without(docs[text], F.col("_cut"))).alias(text)
+    removed = F.when(F.col("_cut").isNull(), 0).otherwise(F.size(F.filter("_cut", lambda gone: gone))).cast("long")
+    kept = [c for c in docs.columns if c != "removed_words"]
+    return joined.select(*(left if c == text else docs[c] for c in kept), removed.alias("removed_words"))

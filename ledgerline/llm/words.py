@@ -80,12 +80,6 @@ def hash_bytes(data: np.ndarray, at: np.ndarray, lower: bool, blank: np.ndarray
     return mix(np.add.reduceat(values, begin)), begin
 
 
-def word_starts(data: bytes) -> np.ndarray:
-    """The first byte of each word of a text."""
-    inside = ~_SPACE[np.frombuffer(data, np.uint8)]
-    return np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]])) if len(inside) else np.zeros(0, np.int64)
-
-
 def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     """Word hashes of a whole text column, about a megabyte of text at a time; a null text has no words.
 

@@ -48,3 +48,20 @@ def test_cuts_equal_comparing_all_passages(spark, sf0001, least):
         assert removed == len(WORD.findall(text or "")) - len(expected[key, text])
         assert removed or left == text
     assert sum(r for _, r in found.values()) > 1000
+
+
+def test_texts_are_cut_without_python_on_the_executors(spark, monkeypatch):
+    plans = []
+
+    def plan(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return df
+
+    keep, stored = line_dedup.Steps.keep, line_dedup.stored
+    monkeypatch.setattr(line_dedup.Steps, "keep", lambda self, df, name: keep(self, plan(df), name))
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: stored(plan(df), purpose))
+    docs = spark.createDataFrame([(1, prose(1, 80)), (2, "Copied:\r\n " + prose(1, 80))], "doc_id long, text string").localCheckpoint()
+    left = plan(line_dedup.without_repeats(docs))
+    assert {r.doc_id: (r.text, r.removed_words) for r in left.collect()} == {1: (prose(1, 80), 0), 2: ("Copied:\r\n ", 80)}
+    assert len(plans) > 3
+    assert not [p for p in plans if "InArrow" in p or "InPandas" in p or "EvalPython" in p]
